@@ -1,0 +1,62 @@
+"""Where jobs write: published tables and lineage checkpoints.
+
+Both locations come from the Spark session, so a cluster names shared storage
+once in its configuration:
+
+* ``spark.tillroll.outputDir`` - root for written tables; when unset, a
+  ``tillroll`` folder under ``spark.sql.warehouse.dir``.
+* ``spark.checkpoint.dir`` - shared folder for ``DataFrame.checkpoint``; when
+  the session has none, ``_checkpoints`` under the output root is set.
+"""
+
+from __future__ import annotations
+
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
+
+OUTPUT_DIR_CONF = "spark.tillroll.outputDir"
+CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
+BROADCAST_ROWS_CONF = "spark.tillroll.broadcastMaxRows"
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def output_root(spark: SparkSession) -> str:
+    configured = spark.conf.get(OUTPUT_DIR_CONF, None)
+    if configured:
+        return configured.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return f"{warehouse.rstrip('/')}/tillroll"
+
+
+def output_path(spark: SparkSession, *parts: str) -> str:
+    return "/".join([output_root(spark), *parts])
+
+
+def input_tag(tables_dir: str) -> str:
+    """Short stable tag of an input location, so outputs of different inputs
+    never overwrite each other."""
+    return hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's reliable checkpoint folder, set from the configuration or,
+    only when the session has none, under the output root."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get(CHECKPOINT_DIR_CONF, None) or output_path(spark, "_checkpoints")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
+
+
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (default from
+    ``spark.tillroll.broadcastMaxRows``), so broadcasting it is safe.
+
+    Counts the rows of a small dimension once; call it only on tables whose
+    size does not grow with the fact data."""
+    if max_rows is None:
+        max_rows = int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+    return df.limit(max_rows + 1).count() <= max_rows
