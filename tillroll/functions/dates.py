@@ -79,7 +79,8 @@ def date_shape(s: Column) -> Column:
 
 def month_abbreviation(ts: Column) -> Column:
     """'Jan' .. 'Dec', independent of the JVM locale; null for null."""
-    return F.element_at(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.month(ts))
+    names = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
+    return F.when(ts.isNotNull(), F.element_at(names, F.month(ts)))
 
 
 def day_number(ts: Column) -> Column:
@@ -89,7 +90,8 @@ def day_number(ts: Column) -> Column:
 
 def day_name(ts: Column) -> Column:
     """'Monday' .. 'Sunday', independent of the JVM locale; null for null."""
-    return F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES]), day_number(ts))
+    names = F.array(*[F.lit(d) for d in DAY_NAMES])
+    return F.when(ts.isNotNull(), F.element_at(names, day_number(ts)))
 
 
 def is_weekend(ts: Column) -> Column:
