@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import money_sum
 
-ONE_DAY = F.expr("INTERVAL 1 DAY")
 QUARTILES = (0.25, 0.5, 0.75)
 
 # Segment labels by total score (3 to 12), highest first: (lowest score, label).
@@ -27,6 +26,11 @@ OTHER_SEGMENT = "At Risk"
 _LOCAL_POSITION_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
+def _plus_one_day(ts):
+    """Exactly 24 hours later, time of day kept."""
+    return ts + F.make_dt_interval(days=F.lit(1))
+
+
 def customer_activity(cleaned: DataFrame) -> DataFrame:
     """Per customer_id, including the null id: latest purchase, rows with a
     transaction id, and total revenue. Hot customers (walk-in accounts) are
@@ -40,12 +44,12 @@ def customer_activity(cleaned: DataFrame) -> DataFrame:
 
 def snapshot_from_activity(activity: DataFrame) -> DataFrame:
     """One row: the latest purchase of any row plus exactly one day."""
-    return activity.agg((F.max("last_purchase") + ONE_DAY).alias("snapshot"))
+    return activity.agg(_plus_one_day(F.max("last_purchase")).alias("snapshot"))
 
 
 def snapshot_date(cleaned: DataFrame) -> DataFrame:
     """One row: latest non-null transaction date plus 24 hours, time kept."""
-    return cleaned.agg((F.max("transaction_date") + ONE_DAY).alias("snapshot"))
+    return cleaned.agg(_plus_one_day(F.max("transaction_date")).alias("snapshot"))
 
 
 def rfm_metrics(cleaned: DataFrame) -> DataFrame:
