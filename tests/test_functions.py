@@ -83,3 +83,13 @@ def test_calendar_names_and_weekend(spark):
     df = one_column(spark, values, "timestamp_ntz")
     got = df.select(month_abbreviation(F.col("v")), day_name(F.col("v")), is_weekend(F.col("v"))).collect()
     assert [tuple(r) for r in got] == [("Feb", "Saturday", True), ("Feb", "Monday", False), (None, None, False)]
+
+
+def test_fused_title_case_agrees_with_letter_runs(spark):
+    from tillroll.functions.text import _title_case_by_runs
+
+    chars = [chr(i) for i in range(1, 256)] + ["Ω", "ǆ", "Ⅻ", "ⓐ"]
+    values = chars + ["a" + c + "b" for c in chars] + ["1" + c + "xY" for c in chars] + ["ß-ßx", "ÿes ÿES"]
+    df = one_column(spark, values)
+    both = df.select(title_case(F.col("v")).alias("a"), _title_case_by_runs(F.col("v")).alias("b"))
+    assert both.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0

@@ -31,14 +31,35 @@ def strip_whitespace(c: Column) -> Column:
     return F.trim(c, F.lit(WHITESPACE))
 
 
+# Text made only of Latin-1 characters other than the sharp s, whose upper
+# case is two letters: here no non-letter has a case mapping and every
+# letter's title case is its upper case.
+_LATIN1 = r"^[\x00-\xde\xe0-\xff]*$"
+# A non-letter followed by a letter: where a new letter run starts.
+_RUN_START = r"(\P{L})(?=\p{L})"
+# Private-use marker placed before a space at each run start, removed after.
+_MARK = "\ue000"
+
+
 def title_case(c: Column) -> Column:
     """Capitalise every run of letters: first letter upper case, rest lower case.
 
     A word starts after any non-letter, so ``t-shirt`` gives ``T-Shirt``,
     ``o'neil`` gives ``O'Neil``, ``4k tv`` gives ``4K Tv`` and ``TV`` gives
-    ``Tv``. Non-letter runs are kept exactly. ``initcap`` differs: it only
-    splits on spaces.
+    ``Tv``. Non-letter runs are kept exactly. ``initcap`` alone differs: it
+    only starts words after spaces.
+
+    Latin-1 text takes a fused path: a marker and a space go in at every run
+    start, ``initcap`` capitalises, and the markers come out again. Other text
+    splits into runs and cases each letter run, which is exact for every
+    script but runs outside whole-stage code generation.
     """
+    marked = F.regexp_replace(c, F.lit(_RUN_START), F.lit("$1" + _MARK + " "))
+    fused = F.replace(F.initcap(marked), F.lit(_MARK + " "), F.lit(""))
+    return F.when(c.rlike(_LATIN1), fused).otherwise(_title_case_by_runs(c))
+
+
+def _title_case_by_runs(c: Column) -> Column:
     runs = F.regexp_extract_all(c, F.lit(_RUNS), 1)
     cased = F.transform(
         runs,

@@ -86,8 +86,9 @@ def combine_sources(feeds: Mapping[str, DataFrame], source_col: str = "source")
 
 
 def keep_successful(df: DataFrame, status: str = SUCCESSFUL) -> DataFrame:
-    """Keep rows whose payment_status equals ``status`` exactly."""
-    return df.where(is_successful(F.col("payment_status"), status))
+    """Keep rows whose payment_status equals ``status`` exactly. Written as a
+    plain comparison so it reaches the Parquet scan as a pushed filter."""
+    return df.where(F.col("payment_status") == F.lit(status))
 
 
 def drop_exact_duplicates(df: DataFrame) -> DataFrame:
@@ -136,7 +137,7 @@ def impute_prices(df: DataFrame, lookup: DataFrame, broadcast: bool = True) -> D
 
 def keep_positive_quantity(df: DataFrame, col: str = "quantity") -> DataFrame:
     """Drop zero, negative and null quantities."""
-    return df.where(has_positive_quantity(F.col(col)))
+    return df.where(F.col(col) > F.lit(0))
 
 
 def standardize_values(df: DataFrame, col: str, mapping: Mapping[str, str]) -> DataFrame:
@@ -172,7 +173,8 @@ def mask_pii(df: DataFrame, cols: tuple[str, ...] = PII_COLUMNS, length: int = 2
 
 def keep_valid_discount(df: DataFrame, col: str = "discount") -> DataFrame:
     """Keep discounts between 0 and 1 inclusive; null and NaN are dropped."""
-    return df.where(has_valid_discount(F.col(col)))
+    c = F.col(col)
+    return df.where(c.between(0.0, 1.0) & ~F.isnan(c))
 
 
 def invalid_discount_rows(df: DataFrame, col: str = "discount") -> DataFrame:

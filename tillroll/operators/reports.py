@@ -75,11 +75,17 @@ def core_kpis(df: DataFrame) -> DataFrame:
     )
 
 
-def exact_measures(df: DataFrame) -> DataFrame:
-    """The core figures that need no distinct count, for the approximate KPIs."""
+def approx_measures(df: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """The exact core figures plus HyperLogLog estimates of distinct
+    transactions and customers, in one pass."""
+    def sketch(c: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k))
+
     revenue_total = F.sum(F.col("revenue").cast(MONEY_DECIMAL))
     return df.agg(
         F.coalesce(revenue_total, F.lit(0).cast(MONEY_DECIMAL)).cast("double").alias("total_revenue"),
+        sketch("transaction_id").alias("transactions"),
+        sketch("customer_id").alias("customers"),
         F.try_divide(revenue_total.cast("double"), F.count("revenue").cast("double")).alias("avg_order_value"),
         _mean_discount(F.col("discount")).alias("avg_discount"),
         F.coalesce(F.sum("quantity"), F.lit(0).cast("bigint")).alias("units_sold"),

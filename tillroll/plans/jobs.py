@@ -291,18 +291,17 @@ def core_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.core_kpis(cleaned_rows(spark, tables_dir))
 
 
-def approx_core_kpis(spark: SparkSession, tables_dir: str, rsd: float = 0.005, exact_below: int = 10000) -> DataFrame:
-    """Core KPIs with sketch-based distinct counts (HyperLogLog++, relative
-    standard deviation ``rsd``). When a sketch estimate is below
-    ``exact_below``, that count is small enough to take exactly, so small
-    inputs get exact counts and large ones never pay for them."""
+def approx_core_kpis(spark: SparkSession, tables_dir: str, lg_config_k: int = 16, exact_below: int = 10000) -> DataFrame:
+    """Core KPIs with sketch-based distinct counts.
+
+    Distinct transactions and customers come from HyperLogLog sketches with
+    2^lg_config_k slots (relative standard error about 0.4% at 16), merged
+    across tasks like any partial aggregate, in the same pass as the exact
+    measures. When an estimate is below ``exact_below``, that count is small
+    enough to take exactly, so small inputs get exact counts and large ones
+    never pay for them."""
     cleaned = cleaned_rows(spark, tables_dir)
-    measures = R.exact_measures(cleaned)
-    sketches = cleaned.agg(
-        F.approx_count_distinct("transaction_id", rsd).alias("transactions"),
-        F.approx_count_distinct("customer_id", rsd).alias("customers"),
-    )
-    row = measures.crossJoin(sketches).first()
+    row = R.approx_measures(cleaned, lg_config_k).first()
     counts = {}
     for col in ("transactions", "customers"):
         estimate = row[col]
