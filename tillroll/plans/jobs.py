@@ -19,7 +19,7 @@ from tillroll.operators import reports as R
 from tillroll.operators import segments as S
 from tillroll.plans.locations import fits_broadcast, input_tag, output_path
 from tillroll.sinks import archive_files, publish, write_csv, write_table
-from tillroll.sources import read_feeds, read_products, read_sheet, read_workbook_files
+from tillroll.sources import FEED_COLUMNS, read_feeds, read_products, read_sheet, read_sheets, read_workbook_files
 
 # Column order of the cleaned transaction table.
 CLEANED_COLUMNS = (
@@ -493,3 +493,14 @@ def archive_raw(spark: SparkSession, tables_dir: str, output_dir: str | None = N
     path = output_dir or output_path(spark, input_tag(tables_dir), "raw", "workbooks")
     archive_files(read_workbook_files(spark, tables_dir), path)
     return spark.read.parquet(path)
+
+
+def clean_workbook_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the transaction sheets of every landing workbook through the same
+    steps as the feeds, priced from the product table. Files that landed twice
+    collapse in the exact deduplication, so nothing is counted twice."""
+    files = read_workbook_files(spark, tables_dir)
+    sheets = read_sheets(files, ["retail_data1", "retail_data2"])
+    combined = sheets.select(*[name for name, _ in FEED_COLUMNS], F.col("sheet").alias("source"))
+    lookup, small = price_lookup(spark, tables_dir)
+    return C.clean_transactions(combined, lookup, small).select(*CLEANED_COLUMNS)
