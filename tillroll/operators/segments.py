@@ -94,6 +94,12 @@ def approx_recency_quartiles(metrics: DataFrame, col: str = "recency", accuracy:
     error is at most n / accuracy, so each edge lies between the exact edges at
     p - 0.01 and p + 0.01, and it is exact while n is below accuracy / 2.
     """
+    from tillroll.plans.locations import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(metrics.sparkSession)
+    # Both passes read one checkpointed column instead of recomputing the
+    # customer table from the transactions.
+    metrics = metrics.select(col).checkpoint(eager=True)
     n = metrics.where(F.col(col).isNotNull()).count()
     if n == 0:
         return recency_quartiles(metrics.where(F.lit(False)), col)

@@ -10,7 +10,7 @@ run cleans once, writes the cleaned table and derives every report from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning as C
@@ -200,10 +200,10 @@ def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.quality_summary(combined_rows(spark, tables_dir))
 
 
-def run_summary_of(raw_rows, cleaned: DataFrame) -> DataFrame:
-    """One-row run summary; ``raw_rows`` is a count or a Column."""
-    raw = raw_rows if not isinstance(raw_rows, int) else F.lit(raw_rows).cast("bigint")
-    return cleaned.agg(
+def run_summary_of(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """One-row run summary: ``raw`` is a one-row frame with ``raw_rows``, and
+    the other figures aggregate the cleaned table."""
+    stats = cleaned.agg(
         F.count(F.lit(1)).alias("cleaned_rows"),
         R.money_sum(F.col("revenue")).alias("total_revenue"),
         F.countDistinct("customer_id").alias("customers"),
@@ -211,33 +211,28 @@ def run_summary_of(raw_rows, cleaned: DataFrame) -> DataFrame:
         F.countDistinct("city").alias("cities"),
         F.to_date(F.min("transaction_date")).alias("first_date"),
         F.to_date(F.max("transaction_date")).alias("last_date"),
-    ).select(
-        raw.alias("raw_rows"),
-        "cleaned_rows",
-        "total_revenue",
-        "customers",
-        "products",
-        "cities",
-        "first_date",
-        "last_date",
     )
+    return F.broadcast(raw.select(F.col("raw_rows").cast("bigint"))).crossJoin(stats)
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = combined_rows(spark, tables_dir).agg(F.count(F.lit(1)).alias("raw_rows"))
-    summary = run_summary_of(F.lit(0).cast("bigint"), cleaned_rows(spark, tables_dir)).drop("raw_rows")
-    return raw.crossJoin(summary)
+    return run_summary_of(raw, cleaned_rows(spark, tables_dir))
 
 
 def feed_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and columns of each feed, the combined feed and the cleaned table.
+    The feed counts come from one grouped count of the combined rows."""
     feeds = read_feeds(spark, tables_dir)
-    parts = [Q.shape(df, name) for name, df in feeds.items()]
-    parts.append(Q.shape(C.combine_sources(feeds), "combined"))
-    parts.append(Q.shape(cleaned_rows(spark, tables_dir), "cleaned"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    combined = C.combine_sources(feeds)
+    widths = {name: len(df.columns) for name, df in feeds.items()}
+    width = F.create_map(*[F.lit(x) for kv in widths.items() for x in kv])
+    per_feed = combined.groupBy(F.col("source").alias("dataset")).agg(F.count(F.lit(1)).alias("rows"))
+    per_feed = per_feed.select("dataset", "rows", F.element_at(width, F.col("dataset")).alias("columns"))
+    total = per_feed.agg(F.sum("rows").alias("rows")).select(
+        F.lit("combined").alias("dataset"), "rows", F.lit(len(combined.columns)).alias("columns")
+    )
+    return per_feed.unionByName(total).unionByName(Q.shape(cleaned_rows(spark, tables_dir), "cleaned"))
 
 
 def duplicate_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -468,18 +463,16 @@ def retail_batch_run(spark: SparkSession, tables_dir: str, output_dir: str | Non
     base = (output_dir or output_path(spark, input_tag(tables_dir), "batch")).rstrip("/")
     lookup, small = price_lookup(spark, tables_dir)
     combined = combined_rows(spark, tables_dir)
-    raw_count = F.count(F.lit(1)).alias("rows")
-    from pyspark.sql import Observation
-
     observation = Observation()
-    observed = combined.observe(observation, raw_count)
+    observed = combined.observe(observation, F.count(F.lit(1)).alias("rows"))
     cleaned = C.clean_transactions(observed, lookup, small).select(*CLEANED_COLUMNS)
     write_table(cleaned, f"{base}/cleaned_retail_data")
     raw_rows = int(observation.get["rows"])
     written = spark.read.parquet(f"{base}/cleaned_retail_data")
     for name, report in report_tables(written).items():
         write_table(report, f"{base}/{name}")
-    return run_summary_of(raw_rows, written)
+    raw = spark.range(1).select(F.lit(raw_rows).alias("raw_rows"))
+    return run_summary_of(raw, written)
 
 
 # Landing files.
