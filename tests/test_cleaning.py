@@ -148,3 +148,25 @@ def test_clean_pipeline_on_made_up_rows(spark):
         ("ok", "retail_data2", 20.0, 20.0, dt.datetime(2026, 2, 19)),
     ]
     assert cleaned.where(F.col("category").isNull()).count() == 0
+
+
+def test_deduplication_can_ignore_the_source(spark):
+    one = feed(spark, {}, {})
+    two = feed(spark, {})
+    combined = C.combine_sources({"retail_data2": two, "retail_data1": one})
+    merged = C.drop_exact_duplicates(combined, ignore=("source",)).collect()
+    assert [r.source for r in merged] == ["retail_data1"]
+    assert len(C.drop_exact_duplicates(combined).collect()) == 2
+
+
+def test_null_phone_token_restores_legacy_digest(spark):
+    rows = feed(spark, {"phone": None, "email": None})
+    row = C.mask_pii(rows, null_tokens={"phone": "nan"}).first()
+    assert (row.phone_masked, row.email_masked) == ("9b2d5b4678781e53038e", None)
+
+
+def test_preview_is_ordered_and_bounded(spark):
+    from tillroll.operators.quality import preview
+
+    rows = feed(spark, *[{"transaction_id": str(i)} for i in (3, 1, 2)])
+    assert [r.transaction_id for r in preview(rows, 2, ("transaction_id",)).collect()] == ["1", "2"]

@@ -91,12 +91,19 @@ def keep_successful(df: DataFrame, status: str = SUCCESSFUL) -> DataFrame:
     return df.where(F.col("payment_status") == F.lit(status))
 
 
-def drop_exact_duplicates(df: DataFrame) -> DataFrame:
+def drop_exact_duplicates(df: DataFrame, ignore: tuple[str, ...] = ()) -> DataFrame:
     """Keep each distinct row once, comparing every column (null equals null,
     NaN equals NaN). Copies are collapsed map-side before the shuffle, so even
     a group of copies holding a large share of all rows costs one row per task.
-    """
-    return df.dropDuplicates()
+
+    Columns in ``ignore`` (such as ``source``) are left out of the comparison,
+    so a row present in both feeds is kept once, with the smallest value of
+    each ignored column."""
+    if not ignore:
+        return df.dropDuplicates()
+    keys = [c for c in df.columns if c not in ignore]
+    merged = df.groupBy(*keys).agg(*[F.min(c).alias(c) for c in ignore])
+    return merged.select(*df.columns)
 
 
 def standardize_dates(df: DataFrame, col: str = "transaction_date") -> DataFrame:
@@ -164,10 +171,24 @@ def normalize_text(df: DataFrame) -> DataFrame:
     )
 
 
-def mask_pii(df: DataFrame, cols: tuple[str, ...] = PII_COLUMNS, length: int = 20) -> DataFrame:
+def mask_pii(
+    df: DataFrame,
+    cols: tuple[str, ...] = PII_COLUMNS,
+    length: int = 20,
+    null_tokens: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Add ``<col>_masked`` digests for each personal-data column and drop the
-    raw columns. The customer name is not masked."""
-    masked = df.withColumns({f"{c}_masked": digest_prefix(F.col(c), length) for c in cols})
+    raw columns. The customer name is not masked.
+
+    A null value stays null unless ``null_tokens`` names a text to hash in its
+    place, such as ``{"phone": "nan"}`` for digests made from phone numbers
+    that were turned into text with missing values spelled ``nan``."""
+    tokens = null_tokens or {}
+
+    def source(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(tokens[c])) if c in tokens else F.col(c)
+
+    masked = df.withColumns({f"{c}_masked": digest_prefix(source(c), length) for c in cols})
     return masked.drop(*cols)
 
 

@@ -79,6 +79,13 @@ def profile(df: DataFrame, name: str, with_duplicates: bool = False) -> DataFram
     return out
 
 
+def preview(df: DataFrame, n: int = 5, order_by: tuple[str, ...] | None = None) -> DataFrame:
+    """The first ``n`` rows in the order of ``order_by`` (default: all columns),
+    so a preview is the same on every run; a top-n, not a full sort."""
+    keys = list(order_by) if order_by else df.columns
+    return df.orderBy(*keys).limit(n)
+
+
 def null_counts(df: DataFrame, name: str) -> DataFrame:
     """One row per column: missing values (NaN counts in floating columns)."""
     return profile(df, name).select("dataset", "column", "nulls")
