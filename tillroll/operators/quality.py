@@ -74,8 +74,8 @@ def profile(df: DataFrame, name: str, with_duplicates: bool = False) -> DataFram
     )
     out = stats.select(F.inline(entries))
     if with_duplicates:
-        dups = duplicate_count(df, name).select(F.col("duplicates").alias("duplicate_rows"))
-        out = out.crossJoin(F.broadcast(dups))
+        dups = duplicate_count(df, name).select("duplicates").scalar()
+        out = out.withColumn("duplicate_rows", dups)
     return out
 
 

@@ -56,14 +56,13 @@ def rfm_metrics(cleaned: DataFrame) -> DataFrame:
     """Per non-null customer: last purchase, recency in whole days before the
     snapshot (full 24-hour periods), frequency and monetary value.
 
-    The snapshot is one row computed from the per-customer aggregate, so the
-    fact rows are aggregated once and the broadcast is a single row."""
+    The snapshot is a scalar subquery over the per-customer aggregate, so the
+    fact rows are aggregated once."""
     activity = customer_activity(cleaned)
-    snap = snapshot_from_activity(activity)
-    recency = F.timestamp_diff("DAY", F.col("last_purchase"), F.col("snapshot"))
+    snap = snapshot_from_activity(activity).scalar()
+    recency = F.timestamp_diff("DAY", F.col("last_purchase"), snap)
     return (
         activity.where(F.col("customer_id").isNotNull())
-        .crossJoin(F.broadcast(snap))
         .select(
             "customer_id",
             "last_purchase",
@@ -204,15 +203,15 @@ def rfm_segments(metrics: DataFrame, partitions: int | None = None) -> DataFrame
     """Score customers 1..4 on recency (by quartile edges), frequency and
     monetary value (by rank), add the total and the segment label."""
     by_frequency = global_rank(metrics, ["frequency", "customer_id"], "_f_rank", partitions)
-    edges = recency_quartiles(by_frequency)
+    edges = recency_quartiles(by_frequency).select(F.struct("q1", "q2", "q3").alias("edges")).scalar()
     ranked = global_rank(by_frequency, ["monetary", "customer_id"], "_m_rank", partitions)
     n = F.col("_rank_total")
-    scored = ranked.crossJoin(F.broadcast(edges.select("q1", "q2", "q3"))).select(
+    scored = ranked.select(
         "customer_id",
         "recency",
         "frequency",
         "monetary",
-        score_by_edges(F.col("recency"), F.col("q1"), F.col("q2"), F.col("q3")).alias("r_score"),
+        score_by_edges(F.col("recency"), edges["q1"], edges["q2"], edges["q3"]).alias("r_score"),
         score_by_rank(F.col("_f_rank"), n).alias("f_score"),
         score_by_rank(F.col("_m_rank"), n).alias("m_score"),
     )

@@ -201,8 +201,8 @@ def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_summary_of(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """One-row run summary: ``raw`` is a one-row frame with ``raw_rows``, and
-    the other figures aggregate the cleaned table."""
+    """One-row run summary: ``raw`` is a one-row frame with ``raw_rows`` (used
+    as a scalar subquery), and the other figures aggregate the cleaned table."""
     stats = cleaned.agg(
         F.count(F.lit(1)).alias("cleaned_rows"),
         R.money_sum(F.col("revenue")).alias("total_revenue"),
@@ -212,7 +212,8 @@ def run_summary_of(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
         F.to_date(F.min("transaction_date")).alias("first_date"),
         F.to_date(F.max("transaction_date")).alias("last_date"),
     )
-    return F.broadcast(raw.select(F.col("raw_rows").cast("bigint"))).crossJoin(stats)
+    raw_rows = raw.select(F.col("raw_rows").cast("bigint")).scalar()
+    return stats.select(raw_rows.alias("raw_rows"), *stats.columns)
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
