@@ -10,7 +10,7 @@ run cleans once, writes the cleaned table and derives every report from it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning as C
