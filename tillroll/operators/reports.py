@@ -208,3 +208,40 @@ def regional_insights(df: DataFrame) -> DataFrame:
     ]
     stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return with_share(stacked, partition_by=("dimension",)).orderBy("dimension", "value")
+
+
+def city_channel_revenue(df: DataFrame) -> DataFrame:
+    """Revenue per city and channel with the channel's share of the city's
+    revenue (1 decimal); rows with a null city or channel are left out."""
+    keys = ("city", "purchase_location")
+    present = df.where(F.col("city").isNotNull() & F.col("purchase_location").isNotNull())
+    out = present.groupBy(*keys).agg(money_sum(F.col("revenue")).alias("revenue"))
+    return with_share(out, partition_by=("city",)).orderBy(*keys)
+
+
+def customer_cohorts(df: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first dated purchase (cohort),
+    with how many of them bought and their revenue in each month since.
+
+    Rows are first summed per customer and month (hot customers collapse
+    map-side), so the window that finds each customer's first month holds at
+    most one row per calendar month, however many purchases there are."""
+    month_index = F.col("year") * F.lit(12) + F.col("month") - F.lit(1)
+    monthly = (
+        df.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
+        .groupBy("customer_id", month_index.alias("month_index"))
+        .agg(money_sum(F.col("revenue")).alias("revenue"))
+    )
+    first = F.min("month_index").over(Window.partitionBy("customer_id"))
+    tagged = monthly.withColumn("cohort_index", first)
+    cohort_year = F.floor(F.col("cohort_index") / F.lit(12)).cast("int")
+    cohort_month = (F.pmod(F.col("cohort_index"), F.lit(12)) + F.lit(1)).cast("int")
+    out = tagged.groupBy(
+        cohort_year.alias("cohort_year"),
+        cohort_month.alias("cohort_month"),
+        (F.col("month_index") - F.col("cohort_index")).cast("int").alias("months_since"),
+    ).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.coalesce(F.sum(F.col("revenue").cast(MONEY_DECIMAL)), F.lit(0).cast(MONEY_DECIMAL)).cast("double").alias("revenue"),
+    )
+    return out.orderBy("cohort_year", "cohort_month", "months_since")

@@ -372,6 +372,14 @@ def regional_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.regional_insights(cleaned_rows(spark, tables_dir))
 
 
+def city_channel_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.city_channel_revenue(cleaned_rows(spark, tables_dir))
+
+
+def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.customer_cohorts(cleaned_rows(spark, tables_dir))
+
+
 # Customer segments.
 
 def snapshot_date(spark: SparkSession, tables_dir: str) -> DataFrame:

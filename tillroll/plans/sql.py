@@ -364,6 +364,30 @@ SELECT dimension, value, revenue,
        ELSE round_even(revenue * 100 / sum(revenue) OVER (PARTITION BY dimension) * 10, 0) / 10 END AS share_pct
 FROM d ORDER BY dimension, value"""
 
+CITY_CHANNEL_REVENUE = f"""WITH {CLEANED}, c AS (
+  SELECT city, purchase_location, {MONEY_SUM} AS revenue FROM cleaned
+  WHERE city IS NOT NULL AND purchase_location IS NOT NULL GROUP BY city, purchase_location
+)
+SELECT city, purchase_location, revenue,
+  CASE WHEN sum(revenue) OVER (PARTITION BY city) = 0 THEN NULL
+       ELSE round_even(revenue * 100 / sum(revenue) OVER (PARTITION BY city) * 10, 0) / 10 END AS share_pct
+FROM c ORDER BY city, purchase_location"""
+
+CUSTOMER_COHORTS = f"""WITH {CLEANED}, purchases AS (
+  SELECT customer_id, year * 12 + month - 1 AS month_index, revenue FROM cleaned
+  WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
+), firsts AS (
+  SELECT customer_id, min(month_index) AS cohort_index FROM purchases GROUP BY customer_id
+), active AS (
+  SELECT p.customer_id, p.month_index, f.cohort_index, sum(CAST(p.revenue AS DECIMAL(38,2))) AS revenue
+  FROM purchases p JOIN firsts f ON p.customer_id = f.customer_id
+  GROUP BY p.customer_id, p.month_index, f.cohort_index
+)
+SELECT CAST(cohort_index // 12 AS INTEGER) AS cohort_year, CAST(cohort_index % 12 + 1 AS INTEGER) AS cohort_month,
+  CAST(month_index - cohort_index AS INTEGER) AS months_since, count(*) AS customers,
+  CAST(coalesce(sum(revenue), 0) AS DOUBLE) AS revenue
+FROM active GROUP BY ALL ORDER BY cohort_year, cohort_month, months_since"""
+
 SNAPSHOT_DATE = f"WITH {CLEANED} SELECT max(transaction_date) + INTERVAL 1 DAY AS snapshot FROM cleaned"
 
 RFM = f"""{CLEANED}, snap AS (
@@ -458,6 +482,8 @@ QUERIES: dict[str, str] = {
     "category_split": CATEGORY_SPLIT,
     "mom_growth": MOM_GROWTH,
     "regional_insights": REGIONAL_INSIGHTS,
+    "city_channel_revenue": CITY_CHANNEL_REVENUE,
+    "customer_cohorts": CUSTOMER_COHORTS,
     "snapshot_date": SNAPSHOT_DATE,
     "rfm_metrics": RFM_METRICS,
     "recency_quartiles": RECENCY_QUARTILES,
