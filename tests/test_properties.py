@@ -52,3 +52,24 @@ def test_results_do_not_depend_on_partitioning(spark, tables):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_one_pass_revenue_reports_equal_single_reports(spark, tables):
+    cleaned = jobs.cleaned_rows(spark, tables)
+    together = R.revenue_reports(cleaned)
+    assert together["category"].collect() == R.revenue_by_category(cleaned).collect()
+    assert together["city"].collect() == R.revenue_by_city(cleaned).collect()
+    assert together["product_name"].collect() == R.product_performance(cleaned).collect()
+    assert together["month"].collect() == R.monthly_revenue(cleaned).collect()
+
+
+def test_batch_run_tables_equal_single_jobs(spark, tables, fresh_dir):
+    summary = jobs.retail_batch_run(spark, tables, output_dir=fresh_dir).first()
+    assert summary == jobs.run_summary(spark, tables).first()
+    written = {name: spark.read.parquet(f"{fresh_dir}/{name}") for name in (
+        "kpi_revenue_by_category", "kpi_revenue_by_city", "kpi_top_products", "kpi_mom_growth", "rfm_segments")}
+    assert sorted(written["kpi_revenue_by_category"].collect()) == sorted(jobs.revenue_by_category(spark, tables).collect())
+    assert sorted(written["kpi_revenue_by_city"].collect()) == sorted(jobs.revenue_by_city(spark, tables).collect())
+    assert sorted(written["kpi_top_products"].collect()) == sorted(jobs.product_performance(spark, tables).collect())
+    assert sorted(written["kpi_mom_growth"].collect()) == sorted(jobs.mom_growth(spark, tables).collect())
+    assert written["rfm_segments"].count() == jobs.rfm_metrics(spark, tables).count()

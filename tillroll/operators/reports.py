@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import money_sum, percent_share, round_half_even
 from tillroll.functions.dates import DAY_NAMES, day_number
+from tillroll.plans.locations import ensure_checkpoint_dir
 
 MONEY_DECIMAL = "decimal(38,2)"
 
@@ -245,3 +246,49 @@ def customer_cohorts(df: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.col("revenue").cast(MONEY_DECIMAL)), F.lit(0).cast(MONEY_DECIMAL)).cast("double").alias("revenue"),
     )
     return out.orderBy("cohort_year", "cohort_month", "months_since")
+
+
+# Grouping sets of the published revenue reports, by report name.
+REPORT_GROUPINGS = {
+    "category": ("category",),
+    "city": ("city",),
+    "product_name": ("product_name",),
+    "month": ("year", "month", "month_name"),
+}
+
+
+def revenue_reports(df: DataFrame) -> dict[str, DataFrame]:
+    """Revenue by category, by city, per product and per month from one scan.
+
+    A single aggregation over grouping sets computes all four; the grouped
+    rows (one per category, city, product and month) are checkpointed and
+    split, so the transaction table is read once instead of four times. Each
+    result equals its single report: ``revenue_by_category``,
+    ``revenue_by_city``, ``product_performance`` and ``monthly_revenue``."""
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = ["category", "city", "product_name", "year", "month", "month_name"]
+    sets = [[F.col(c) for c in cols] for cols in REPORT_GROUPINGS.values()]
+    grouped = (
+        df.groupingSets(sets, *keys)
+        .agg(
+            F.grouping_id(*keys).alias("_set"),
+            money_sum(F.col("revenue")).alias("revenue"),
+            F.sum("quantity").alias("units"),
+            F.count("transaction_id").alias("transactions"),
+        )
+        .checkpoint(eager=True)
+    )
+
+    def part(name: str) -> DataFrame:
+        cols = REPORT_GROUPINGS[name]
+        set_id = sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in cols)
+        return grouped.where((F.col("_set") == F.lit(set_id)) & F.col(cols[0]).isNotNull())
+
+    return {
+        "category": part("category").select("category", "revenue").orderBy(F.col("revenue").desc(), "category"),
+        "city": part("city").select("city", "revenue").orderBy(F.col("revenue").desc(), "city"),
+        "product_name": part("product_name")
+        .select("product_name", "revenue", "units", "transactions")
+        .orderBy(F.col("revenue").desc(), "product_name"),
+        "month": part("month").select("year", "month", "month_name", "revenue").orderBy("year", "month"),
+    }

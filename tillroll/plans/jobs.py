@@ -418,13 +418,16 @@ def segment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Publishing.
 
 def report_tables(cleaned: DataFrame) -> dict[str, DataFrame]:
-    """The five published reports, all derived from one cleaned table."""
+    """The five published reports, all derived from one cleaned table: the
+    four revenue reports from a single grouping-sets pass, the customer
+    segments from one customer aggregation."""
+    revenue = R.revenue_reports(cleaned)
     return {
-        "kpi_revenue_by_category": R.revenue_by_category(cleaned),
-        "kpi_revenue_by_city": R.revenue_by_city(cleaned),
-        "kpi_top_products": R.product_performance(cleaned),
+        "kpi_revenue_by_category": revenue["category"],
+        "kpi_revenue_by_city": revenue["city"],
+        "kpi_top_products": revenue["product_name"],
         "rfm_segments": S.rfm_segments(S.rfm_metrics(cleaned)),
-        "kpi_mom_growth": R.mom_growth(R.monthly_revenue(cleaned)),
+        "kpi_mom_growth": R.mom_growth(revenue["month"]),
     }
 
 
