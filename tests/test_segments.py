@@ -1,6 +1,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -88,3 +90,18 @@ def test_approximate_quartiles_exact_on_small_input(spark):
     df = metrics(spark, [(i, r, 1, 1.0) for i, r in enumerate([1, 2, 3, 4, 5, 6])])
     q = S.approx_recency_quartiles(df).first()
     assert (q.q1, q.q2, q.q3) == (2.25, 3.5, 4.75)
+
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    values=st.lists(st.integers(min_value=0, max_value=5), min_size=1, max_size=300),
+    partitions=st.integers(min_value=1, max_value=9),
+)
+def test_global_rank_random(spark, values, partitions):
+    rows = [(i * 7919 % 100003, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "customer_id bigint, frequency bigint")
+    ranked = S.global_rank(df, ["frequency", "customer_id"], "r", partitions=partitions)
+    got = sorted((r.r, r.frequency, r.customer_id) for r in ranked.collect())
+    expected = [(i + 1, f, c) for i, (f, c) in enumerate(sorted((f, c) for c, f in rows))]
+    assert got == expected
