@@ -458,14 +458,19 @@ def publish_tables(spark: SparkSession, tables_dir: str, base_uri: str | None =
     """Publish the cleaned table, customer segments, category revenue and
     product performance under ``base_uri/processed/`` and return a manifest."""
     base = base_uri or output_path(spark, input_tag(tables_dir), "published")
-    cleaned = cleaned_rows(spark, tables_dir)
-    tables = {
-        "cleaned_retail_data": cleaned,
-        "rfm_segments": S.rfm_segments(S.rfm_metrics(cleaned)),
-        "kpi_revenue_by_category": R.revenue_by_category(cleaned),
-        "kpi_top_products": R.product_performance(cleaned),
-    }
-    return publish(tables, base)
+    first = publish({"cleaned_retail_data": cleaned_rows(spark, tables_dir)}, base)
+    # The other tables derive from the published cleaned table, so the raw
+    # feeds are cleaned once.
+    cleaned = spark.read.parquet(first.first()["path"])
+    rest = publish(
+        {
+            "rfm_segments": S.rfm_segments(S.rfm_metrics(cleaned)),
+            "kpi_revenue_by_category": R.revenue_by_category(cleaned),
+            "kpi_top_products": R.product_performance(cleaned),
+        },
+        base,
+    )
+    return first.unionByName(rest)
 
 
 def retail_batch_run(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
