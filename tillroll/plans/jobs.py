@@ -10,7 +10,7 @@ run cleans once, writes the cleaned table and derives every report from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning as C
@@ -478,17 +478,14 @@ def retail_batch_run(spark: SparkSession, tables_dir: str, output_dir: str | Non
     and write the five report tables from the written table, and return the run
     summary. Any failed write fails the run."""
     base = (output_dir or output_path(spark, input_tag(tables_dir), "batch")).rstrip("/")
-    lookup, small = price_lookup(spark, tables_dir)
     combined = combined_rows(spark, tables_dir)
-    observation = Observation()
-    observed = combined.observe(observation, F.count(F.lit(1)).alias("rows"))
-    cleaned = C.clean_transactions(observed, lookup, small).select(*CLEANED_COLUMNS)
-    write_table(cleaned, f"{base}/cleaned_retail_data")
-    raw_rows = int(observation.get["rows"])
+    write_table(cleaned_rows(spark, tables_dir), f"{base}/cleaned_retail_data")
     written = spark.read.parquet(f"{base}/cleaned_retail_data")
     for name, report in report_tables(written).items():
         write_table(report, f"{base}/{name}")
-    raw = spark.range(1).select(F.lit(raw_rows).alias("raw_rows"))
+    # Counting raw rows needs no columns, so it reads little beyond the
+    # Parquet footers; the cleaning pass keeps its pushed-down filters.
+    raw = combined.agg(F.count(F.lit(1)).alias("raw_rows"))
     return run_summary_of(raw, written)
 
 
