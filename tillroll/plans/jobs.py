@@ -69,9 +69,10 @@ def combined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_lookup(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, bool]:
     """The one-price-per-product lookup and whether its checked size allows a
-    broadcast join."""
-    lookup = C.product_price_lookup(read_products(spark, tables_dir))
-    return lookup, fits_broadcast(lookup)
+    broadcast join. The product sheet's row count bounds the lookup's (one row
+    per product), and counting Parquet rows reads no column data."""
+    products = read_products(spark, tables_dir)
+    return C.product_price_lookup(products), fits_broadcast(products)
 
 
 def cleaned_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

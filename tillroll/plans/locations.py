@@ -53,10 +53,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (default from
-    ``spark.tillroll.broadcastMaxRows``), so broadcasting it is safe.
-
-    Counts the rows of a small dimension once; call it only on tables whose
-    size does not grow with the fact data."""
+    ``spark.tillroll.broadcastMaxRows``), so broadcasting it, or anything with
+    at most as many rows, is safe. Stops counting past the limit."""
     if max_rows is None:
         max_rows = int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
     return df.limit(max_rows + 1).count() <= max_rows
