@@ -22,7 +22,7 @@ from tillroll.operators.cleaning import combine_sources, keep_successful, repair
 
 
 def row_digest(df: DataFrame) -> Column:
-    """SHA-256 over every column of a row, equal exactly when the rows are equal
+    """SHA-256 (32 bytes) over every column of a row, equal exactly when the rows are equal
     under deduplication: null equals null, NaN equals NaN and -0.0 equals 0.0."""
     fields = []
     for name, spark_type in df.dtypes:
@@ -30,7 +30,7 @@ def row_digest(df: DataFrame) -> Column:
         if spark_type in ("double", "float"):
             c = c + F.lit(0.0)
         fields.append(c.alias(name))
-    return F.sha2(F.to_json(F.struct(*fields)), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
 
 
 def clean_stream(feeds: Mapping[str, DataFrame], lookup: DataFrame, broadcast_lookup: bool, columns: list[str]) -> DataFrame:
