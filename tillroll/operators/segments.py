@@ -223,3 +223,36 @@ def segment_distribution(segments: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("customers"))
         .orderBy(F.col("customers").desc(), F.col("segment"))
     )
+
+
+def repeat_purchase_intervals(cleaned: DataFrame, segments: DataFrame) -> DataFrame:
+    """Days between a customer's consecutive purchase days, summarised per
+    segment: customers with at least one repeat, number of intervals and the
+    interval quartiles (linear interpolation).
+
+    Purchases are reduced to distinct (customer, calendar day) pairs first, so
+    the window that pairs each day with the previous one holds at most one row
+    per calendar day for any customer, however many purchases it has."""
+    days = (
+        cleaned.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
+        .select("customer_id", F.to_date("transaction_date").alias("day"))
+        .distinct()
+    )
+    previous = F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    gaps = (
+        days.withColumn("previous_day", previous)
+        .where(F.col("previous_day").isNotNull())
+        .select("customer_id", F.datediff("day", "previous_day").cast("bigint").alias("interval"))
+    )
+    labelled = gaps.join(segments.select("customer_id", "segment"), "customer_id").where(F.col("segment").isNotNull())
+    edges = F.percentile(F.col("interval"), F.array(*[F.lit(p) for p in QUARTILES]))
+    return (
+        labelled.groupBy("segment")
+        .agg(
+            F.countDistinct("customer_id").alias("customers"),
+            F.count(F.lit(1)).alias("intervals"),
+            edges.alias("_q"),
+        )
+        .select("segment", "customers", "intervals", *[F.col("_q")[i].alias(f"q{i + 1}") for i in range(3)])
+        .orderBy("segment")
+    )

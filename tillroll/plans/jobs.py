@@ -411,6 +411,11 @@ def rfm_segments(spark: SparkSession, tables_dir: str, output_dir: str | None =
     return _written(spark, segments, path)
 
 
+def repeat_purchase_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cleaned = cleaned_rows(spark, tables_dir)
+    return S.repeat_purchase_intervals(cleaned, S.rfm_segments(S.rfm_metrics(cleaned)))
+
+
 def segment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     segments = S.rfm_segments(S.rfm_metrics(cleaned_rows(spark, tables_dir)))
     return S.segment_distribution(segments)

@@ -430,6 +430,18 @@ SEGMENT_DISTRIBUTION = f"""WITH {RFM}
 SELECT segment, count(*) AS customers FROM segments WHERE segment IS NOT NULL
 GROUP BY segment ORDER BY customers DESC, segment"""
 
+REPEAT_PURCHASE_INTERVALS = f"""WITH {RFM}, days AS (
+  SELECT DISTINCT customer_id, CAST(transaction_date AS DATE) AS day FROM cleaned
+  WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
+), gaps AS (
+  SELECT customer_id, day - lag(day) OVER (PARTITION BY customer_id ORDER BY day) AS gap FROM days
+)
+SELECT s.segment, count(DISTINCT g.customer_id) AS customers, count(*) AS intervals,
+  quantile_cont(g.gap, 0.25) AS q1, quantile_cont(g.gap, 0.5) AS q2, quantile_cont(g.gap, 0.75) AS q3
+FROM gaps g JOIN segments s ON g.customer_id = s.customer_id
+WHERE g.gap IS NOT NULL AND s.segment IS NOT NULL
+GROUP BY s.segment ORDER BY s.segment"""
+
 ARCHIVE_RAW = "SELECT path, length, sha256(content) AS sha256, content FROM workbooks"
 
 # Statements by query name.
@@ -490,5 +502,6 @@ QUERIES: dict[str, str] = {
     "customer_ranks": CUSTOMER_RANKS,
     "rfm_segments": RFM_SEGMENTS,
     "segment_distribution": SEGMENT_DISTRIBUTION,
+    "repeat_purchase_intervals": REPEAT_PURCHASE_INTERVALS,
     "archive_raw": ARCHIVE_RAW,
 }
