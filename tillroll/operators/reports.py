@@ -292,3 +292,40 @@ def revenue_reports(df: DataFrame) -> dict[str, DataFrame]:
         .orderBy(F.col("revenue").desc(), "product_name"),
         "month": part("month").select("year", "month", "month_name", "revenue").orderBy("year", "month"),
     }
+
+
+# Discount bands, as (label, upper bound inclusive), in increasing order; the
+# first band holds undiscounted rows only.
+DISCOUNT_BANDS = (
+    ("none", 0.0),
+    ("up to 10%", 0.10),
+    ("up to 25%", 0.25),
+    ("above 25%", 1.0),
+)
+
+
+def discount_band(discount: Column) -> Column:
+    """Label of the band a discount fraction falls in; null for null."""
+    label = F.when(discount.isNull(), F.lit(None).cast("string"))
+    for name, upper in DISCOUNT_BANDS:
+        label = label.when(discount <= F.lit(upper), F.lit(name))
+    return label
+
+
+def discount_band_revenue(df: DataFrame) -> DataFrame:
+    """Revenue, units and rows with a transaction id per category and discount
+    band, to see how revenue spreads over discount levels."""
+    order = F.create_map(*[F.lit(x) for i, (name, _) in enumerate(DISCOUNT_BANDS) for x in (name, i + 1)])
+    out = (
+        df.where(F.col("category").isNotNull())
+        .groupBy("category", discount_band(F.col("discount")).alias("discount_band"))
+        .agg(
+            money_sum(F.col("revenue")).alias("revenue"),
+            F.sum("quantity").alias("units"),
+            F.count("transaction_id").alias("transactions"),
+        )
+        .where(F.col("discount_band").isNotNull())
+    )
+    return out.withColumn("band_order", F.element_at(order, F.col("discount_band")).cast("int")).orderBy(
+        "category", "band_order"
+    )

@@ -377,6 +377,10 @@ def city_channel_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.city_channel_revenue(cleaned_rows(spark, tables_dir))
 
 
+def discount_band_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.discount_band_revenue(cleaned_rows(spark, tables_dir))
+
+
 def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.customer_cohorts(cleaned_rows(spark, tables_dir))
 

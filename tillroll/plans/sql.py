@@ -373,6 +373,16 @@ SELECT city, purchase_location, revenue,
        ELSE round_even(revenue * 100 / sum(revenue) OVER (PARTITION BY city) * 10, 0) / 10 END AS share_pct
 FROM c ORDER BY city, purchase_location"""
 
+DISCOUNT_BAND_REVENUE = f"""WITH {CLEANED}, banded AS (
+  SELECT *, CASE WHEN discount <= 0 THEN 'none' WHEN discount <= 0.10 THEN 'up to 10%'
+    WHEN discount <= 0.25 THEN 'up to 25%' WHEN discount <= 1 THEN 'above 25%' END AS discount_band
+  FROM cleaned WHERE category IS NOT NULL
+)
+SELECT category, discount_band, {MONEY_SUM} AS revenue, CAST(sum(quantity) AS BIGINT) AS units,
+  count(transaction_id) AS transactions,
+  CAST(CASE discount_band WHEN 'none' THEN 1 WHEN 'up to 10%' THEN 2 WHEN 'up to 25%' THEN 3 ELSE 4 END AS INTEGER) AS band_order
+FROM banded WHERE discount_band IS NOT NULL GROUP BY category, discount_band ORDER BY category, band_order"""
+
 CUSTOMER_COHORTS = f"""WITH {CLEANED}, purchases AS (
   SELECT customer_id, year * 12 + month - 1 AS month_index, revenue FROM cleaned
   WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
@@ -496,6 +506,7 @@ QUERIES: dict[str, str] = {
     "regional_insights": REGIONAL_INSIGHTS,
     "city_channel_revenue": CITY_CHANNEL_REVENUE,
     "customer_cohorts": CUSTOMER_COHORTS,
+    "discount_band_revenue": DISCOUNT_BAND_REVENUE,
     "snapshot_date": SNAPSHOT_DATE,
     "rfm_metrics": RFM_METRICS,
     "recency_quartiles": RECENCY_QUARTILES,
