@@ -1,5 +1,6 @@
 """Hot groups: a third of all rows are copies of one row, belong to one
-customer, or share one transaction id. Results must stay exact."""
+customer, or share one transaction id. Results must stay exact. The rows are
+made up for the test."""
 
 from pyspark.sql import functions as F
 
