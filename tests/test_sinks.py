@@ -58,3 +58,18 @@ def test_publish_error_propagates(spark, fresh_dir):
         fh.write("not a folder")
     with pytest.raises(Exception):
         publish({"a": spark.range(1)}, blocker)
+
+
+def test_cluster_jobs_refuse_machine_local_fallbacks(spark):
+    from tillroll.plans import locations
+
+    class ClusterContext:
+        master = "spark://cluster:7077"
+
+    class ClusterSession:
+        sparkContext = ClusterContext()
+
+    assert locations._machine_local(ClusterSession(), "/tmp/out")
+    assert locations._machine_local(ClusterSession(), "file:/tmp/out")
+    assert not locations._machine_local(ClusterSession(), "s3a://bucket/out")
+    assert not locations._machine_local(spark, "/tmp/out")

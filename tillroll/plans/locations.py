@@ -7,6 +7,9 @@ once in its configuration:
   ``tillroll`` folder under ``spark.sql.warehouse.dir``.
 * ``spark.checkpoint.dir`` - shared folder for ``DataFrame.checkpoint``; when
   the session has none, ``_checkpoints`` under the output root is set.
+
+On a cluster a fallback that lands on a machine-local path is refused: every
+executor must see the same files.
 """
 
 from __future__ import annotations
@@ -21,12 +24,28 @@ BROADCAST_ROWS_CONF = "spark.tillroll.broadcastMaxRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+class SharedStorageRequired(RuntimeError):
+    """A cluster job would fall back to a folder local to one machine."""
+
+
+def _machine_local(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is on a local file system and the session runs on a
+    cluster, where other machines cannot see it."""
+    on_cluster = not spark.sparkContext.master.startswith("local")
+    return on_cluster and (path.startswith("/") or path.startswith("file:"))
+
+
 def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    return f"{warehouse.rstrip('/')}/tillroll"
+    root = f"{warehouse.rstrip('/')}/tillroll"
+    if _machine_local(spark, root):
+        raise SharedStorageRequired(
+            f"set {OUTPUT_DIR_CONF} (or spark.sql.warehouse.dir) to shared storage; {root} is local to one machine"
+        )
+    return root
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
@@ -47,6 +66,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_DIR_CONF, None) or output_path(spark, "_checkpoints")
+    if _machine_local(spark, configured):
+        raise SharedStorageRequired(f"set {CHECKPOINT_DIR_CONF} to shared storage; {configured} is local to one machine")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
