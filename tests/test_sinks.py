@@ -61,7 +61,7 @@ def test_publish_error_propagates(spark, fresh_dir):
 
 
 def test_cluster_jobs_refuse_machine_local_fallbacks(spark):
-    from tillroll.plans import locations
+    from tillroll import locations
 
     class ClusterContext:
         master = "spark://cluster:7077"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import money_sum, percent_share, round_half_even
 from tillroll.functions.dates import DAY_NAMES, day_number
-from tillroll.plans.locations import ensure_checkpoint_dir
+from tillroll.locations import ensure_checkpoint_dir
 
 MONEY_DECIMAL = "decimal(38,2)"
 

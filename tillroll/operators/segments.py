@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import money_sum
-from tillroll.plans.locations import ensure_checkpoint_dir
+from tillroll.locations import ensure_checkpoint_dir
 
 QUARTILES = (0.25, 0.5, 0.75)
 

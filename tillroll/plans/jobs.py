@@ -3,7 +3,7 @@
 Each job takes a Spark session and the folder holding the raw tables
 (``retail_data1``, ``retail_data2``, ``product_details``, ``workbooks``), reads
 what it needs and returns a DataFrame. Jobs that publish tables write them
-under the output root (see ``tillroll.plans.locations``) and return what was
+under the output root (see ``tillroll.locations``) and return what was
 written. Cleaning always runs from the raw feeds in one lazy plan; the batch
 run cleans once, writes the cleaned table and derives every report from it.
 """
@@ -17,7 +17,7 @@ from tillroll.operators import cleaning as C
 from tillroll.operators import quality as Q
 from tillroll.operators import reports as R
 from tillroll.operators import segments as S
-from tillroll.plans.locations import fits_broadcast, input_tag, output_path
+from tillroll.locations import fits_broadcast, input_tag, output_path
 from tillroll.sinks import archive_files, publish, write_csv, write_table
 from tillroll.sources import FEED_COLUMNS, read_feeds, read_products, read_sheet, read_sheets, read_workbook_files
 
