@@ -73,3 +73,22 @@ def test_cluster_jobs_refuse_machine_local_fallbacks(spark):
     assert locations._machine_local(ClusterSession(), "file:/tmp/out")
     assert not locations._machine_local(ClusterSession(), "s3a://bucket/out")
     assert not locations._machine_local(spark, "/tmp/out")
+
+
+def test_cleaned_csv_export_reads_back_exactly(spark, data_root, fresh_dir):
+    from tillroll.plans import jobs
+
+    tables = f"{data_root}/odd"
+    manifest = jobs.export_cleaned_csv(spark, tables, output_dir=f"{fresh_dir}/cleaned").first()
+    cleaned = jobs.cleaned_rows(spark, tables)
+    duck_types = {"string": "VARCHAR", "bigint": "BIGINT", "double": "DOUBLE", "int": "INTEGER",
+                  "boolean": "BOOLEAN", "timestamp_ntz": "TIMESTAMP"}
+    columns = ", ".join(f"'{n}': '{duck_types[t]}'" for n, t in cleaned.dtypes)
+    back = duckdb.sql(
+        f"SELECT * FROM read_csv('{manifest.path.removeprefix('file:')}/*.csv', header = true, quote = '\"', "
+        f"escape = '\"', allow_quoted_nulls = false, columns = {{{columns}}})"
+    ).fetchall()
+    expected = [tuple(r) for r in cleaned.collect()]
+    assert manifest.rows == len(expected) == len(back)
+    assert manifest.header == ",".join(cleaned.columns)
+    assert sorted(back, key=repr) == sorted(expected, key=repr)
