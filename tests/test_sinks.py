@@ -92,3 +92,20 @@ def test_cleaned_csv_export_reads_back_exactly(spark, data_root, fresh_dir):
     assert manifest.rows == len(expected) == len(back)
     assert manifest.header == ",".join(cleaned.columns)
     assert sorted(back, key=repr) == sorted(expected, key=repr)
+
+
+def test_report_exports_use_published_headers_and_values(spark, data_root, fresh_dir):
+    from tillroll.plans import jobs
+
+    tables = f"{data_root}/sf0.001"
+    manifest = {r.report: (r.header, r.rows) for r in jobs.export_reports(spark, tables, output_dir=fresh_dir).collect()}
+    assert manifest["kpi_revenue_by_category"][0] == "Category,Total Revenue"
+    assert manifest["kpi_mom_growth"][0] == "year,month,month_name,revenue,prev_revenue,MoM_Growth_%"
+    back = duckdb.sql(
+        f"SELECT * FROM read_csv('{fresh_dir}/kpi_revenue_by_category/*.csv', header = true, "
+        "columns = {'Category': 'VARCHAR', 'Total Revenue': 'DOUBLE'})"
+    ).fetchall()
+    expected = [tuple(r) for r in jobs.revenue_by_category(spark, tables).collect()]
+    assert back == expected and manifest["kpi_revenue_by_category"][1] == len(expected)
+    growth = duckdb.sql(f"SELECT count(*) FROM read_csv('{fresh_dir}/kpi_mom_growth/*.csv', header = true)").fetchall()[0][0]
+    assert growth == manifest["kpi_mom_growth"][1] == jobs.mom_growth(spark, tables).count()
