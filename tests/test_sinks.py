@@ -109,3 +109,21 @@ def test_report_exports_use_published_headers_and_values(spark, data_root, fresh
     assert back == expected and manifest["kpi_revenue_by_category"][1] == len(expected)
     growth = duckdb.sql(f"SELECT count(*) FROM read_csv('{fresh_dir}/kpi_mom_growth/*.csv', header = true)").fetchall()[0][0]
     assert growth == manifest["kpi_mom_growth"][1] == jobs.mom_growth(spark, tables).count()
+
+
+def test_publish_tables_job_manifest(spark, data_root, fresh_dir):
+    from tillroll.plans import jobs
+
+    tables = f"{data_root}/sf0.001"
+    manifest = {r.table: (r.path, r.rows) for r in jobs.publish_tables(spark, tables, base_uri=fresh_dir).collect()}
+    assert set(manifest) == {"cleaned_retail_data", "rfm_segments", "kpi_revenue_by_category", "kpi_top_products"}
+    expected = {
+        "cleaned_retail_data": jobs.cleaned_rows(spark, tables).count(),
+        "rfm_segments": jobs.rfm_metrics(spark, tables).count(),
+        "kpi_revenue_by_category": jobs.revenue_by_category(spark, tables).count(),
+        "kpi_top_products": jobs.product_performance(spark, tables).count(),
+    }
+    for name, (path, rows) in manifest.items():
+        assert path == f"{fresh_dir}/processed/{name}" and rows == expected[name]
+        published = spark.read.parquet(path)
+        assert published.count() == rows and not {"email", "phone"} & set(published.columns)
