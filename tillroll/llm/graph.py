@@ -1,0 +1,37 @@
+"""Connected components of a graph held in a DataFrame of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest node) for every node of the edges
+    ``a``, ``b`` (bigint). Loops and repeated edges do no harm.
+
+    Each round every node moves to its least neighbour, and edges follow. The
+    first round orders nodes by number, which settles stars at once; later ones
+    by a new random order, which shrinks any graph, long chains too, by a constant
+    factor. Each round's graph is checkpointed."""
+    edges = edges.where("a <> b").distinct().checkpoint()
+    ends = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
+    places = ends.select("node", F.col("node").alias("at"))
+    turn = 0
+    while not edges.isEmpty():
+        def order(column: str):
+            return F.struct((F.xxhash64(F.lit(turn), column) if turn else F.col(column)).alias("rank"), F.col(column).alias("node"))
+
+        both = edges.union(edges.select("b", "a"))
+        moves = both.groupBy("a").agg(F.min(order("b")).alias("least")).select(
+            F.col("a").alias("old"), F.least("least", order("a"))["node"].alias("new")
+        ).checkpoint()
+        places = places.join(moves, F.col("at") == F.col("old"), "left").select(
+            "node", F.coalesce("new", "at").alias("at")
+        ).checkpoint()
+        first, second = moves.toDF("a", "new_a"), moves.toDF("b", "new_b")
+        moved = edges.join(first, "a").join(second, "b").where("new_a <> new_b")
+        edges = moved.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")).distinct().checkpoint()
+        turn += 1
+    smallest = places.groupBy("at").agg(F.min("node").alias("component"))
+    return places.join(smallest, "at").select("node", "component")
