@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: edges whose nodes take at most some 100 MB in one task
+ONE_TASK_EDGES = 200_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of the edges
@@ -12,26 +18,52 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each round every node moves to its least neighbour, and edges follow. The
     first round orders nodes by number, which settles stars at once; later ones
-    by a new random order, which shrinks any graph, long chains too, by a constant
-    factor. Each round's graph is checkpointed."""
+    by a random order, which shrinks any graph, long chains too. Once few edges
+    are left (``ONE_TASK_EDGES``), one task joins their nodes. Each round's moves
+    and edges are checkpointed. Nothing is broadcast, as every side may grow with
+    the graph."""
     edges = edges.where("a <> b").distinct().checkpoint()
-    ends = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
-    places = ends.select("node", F.col("node").alias("at"))
-    turn = 0
-    while not edges.isEmpty():
-        def order(column: str):
-            return F.struct((F.xxhash64(F.lit(turn), column) if turn else F.col(column)).alias("rank"), F.col(column).alias("node"))
-
-        both = edges.union(edges.select("b", "a"))
-        moves = both.groupBy("a").agg(F.min(order("b")).alias("least")).select(
-            F.col("a").alias("old"), F.least("least", order("a"))["node"].alias("new")
-        ).checkpoint()
-        places = places.join(moves, F.col("at") == F.col("old"), "left").select(
-            "node", F.coalesce("new", "at").alias("at")
-        ).checkpoint()
-        first, second = moves.toDF("a", "new_a"), moves.toDF("b", "new_b")
-        moved = edges.join(first, "a").join(second, "b").where("new_a <> new_b")
-        edges = moved.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")).distinct().checkpoint()
-        turn += 1
+    places, few = None, False
+    while not few:
+        if places is not None and edges.count() <= ONE_TASK_EDGES:
+            few = True
+            moves = edges.coalesce(1).mapInArrow(_joined, "old bigint, new bigint")
+        else:
+            def order(column: str):
+                rank = F.col(column) if places is None else F.xxhash64(column)
+                return F.struct(rank.alias("rank"), F.col(column).alias("node"))
+
+            both = edges.union(edges.select("b", "a"))
+            moves = both.groupBy("a").agg(F.min(order("b")).alias("least")).select(
+                F.col("a").alias("old"), F.least("least", order("a"))["node"].alias("new")
+            ).checkpoint()
+            first, second = moves.toDF("a", "new_a").hint("merge"), moves.toDF("b", "new_b").hint("merge")
+            moved = edges.join(first, "a").join(second, "b").where("new_a <> new_b")
+            edges = moved.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")).distinct().checkpoint()
+        if places is None:
+            places = moves.toDF("node", "at")
+        else:
+            places = places.join(moves.hint("merge"), F.col("at") == F.col("old"), "left").select(
+                "node", F.coalesce("new", "at").alias("at")
+            ).checkpoint()
     smallest = places.groupBy("at").agg(F.min("node").alias("component"))
-    return places.join(smallest, "at").select("node", "component")
+    return places.join(smallest.hint("merge"), "at").select("node", "component")
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(node, one node of its component) for the edges of one task."""
+    above: dict[int, int] = {}
+
+    def top(node: int) -> int:
+        while (up := above.setdefault(node, node)) != node:
+            above[node] = above[up]
+            node = above[node]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            a, b = top(a), top(b)
+            above[max(a, b)] = min(a, b)
+    nodes = list(above)
+    columns = [pa.array(x, pa.int64()) for x in (nodes, list(map(top, nodes)))]
+    yield pa.RecordBatch.from_arrays(columns, ["old", "new"])

@@ -31,11 +31,11 @@ from tillroll.llm.texts import arrow_schema, record_batch
 
 GRAM = 24
 SEGMENT = 4_000_000
-POOL = 400_000
+SORTED_AT_ONCE = 500_000
 HASH_BYTES = 6
 ANCHOR_DDL = "bucket int, known boolean, hashes binary, docs binary"
 SHARED_DDL = "doc_id bigint, anchor bigint"
-PASSAGE_DDL = "anchor bigint, doc_id bigint, start bigint, size int, passage binary"
+PASSAGE_DDL = "bucket int, anchors binary, docs binary, starts binary, sizes binary, passages binary"
 SPAN_DDL = "doc_id bigint, start bigint, end bigint"
 RESULT_DDL = (
     "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, "
@@ -151,16 +151,37 @@ def shared_anchors(batches_of_anchors: DataFrame) -> DataFrame:
     return batches_of_anchors.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, SHARED_DDL)
 
 
-def passages(texts: DataFrame, length: int) -> DataFrame:
-    """The strings around shared anchors. ``texts`` has doc_id, raw and anchors (an
-    array, or null for none). Of equal strings in one batch only the smallest
-    document's keeps its bytes; a null passage marks a repeat already found."""
+def squeezed(values: np.ndarray) -> bytes:
+    return pa.compress(values.astype(np.int64).tobytes(), codec="zstd", asbytes=True)
+
+
+def restored(raw: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(raw, decompressed_size=8 * n, codec="zstd", asbytes=True), np.int64)
+
+
+def passages(texts: DataFrame, length: int, buckets: int) -> DataFrame:
+    """The strings around shared anchors, packed by bucket. ``texts`` has doc_id,
+    raw and anchors (an array, or null for none). Of equal strings in one batch only
+    the smallest document's travels; rows without passages hold the others' spans."""
     schema = arrow_schema(PASSAGE_DDL)
 
+    def packed(rows: list[tuple[int, int, int, bytes]]) -> Iterator[tuple]:
+        anchor, doc, start = (np.array(x, np.int64) for x in list(zip(*rows))[:3])
+        strings = [r[3] for r in rows]
+        size = np.array([len(x) for x in strings])
+        order = np.argsort(anchor % buckets, kind="stable")
+        cuts = np.searchsorted((anchor % buckets)[order], np.arange(buckets + 1))
+        for b, (first, end) in enumerate(zip(cuts, cuts[1:])):
+            if end > first:
+                part = order[first:end]
+                text = pa.compress(b"".join([strings[i] for i in part]), codec="zstd", asbytes=True)
+                yield b, packed_hashes(anchor[part].view(np.uint64)), *(squeezed(x[part]) for x in (doc, start, size)), text
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: list[tuple] = []
-            first_doc: dict[tuple[int, bytes], int] = {}
+            fresh: list[tuple[int, int, int, bytes]] = []
+            spans: list[tuple[int, int, int]] = []
+            seen: dict[tuple[int, bytes], int] = {}
             keys = batch.column(0).to_pylist()
             for i in sorted((i for i in range(len(keys)) if batch.column(2)[i].is_valid), key=lambda i: keys[i]):
                 key, raw = keys[i], batch.column(1)[i].as_py()
@@ -168,16 +189,25 @@ def passages(texts: DataFrame, length: int) -> DataFrame:
                 hashes, first, last = anchors(raw, length)
                 place = np.minimum(np.searchsorted(wanted, hashes.view(np.int64)), len(wanted) - 1)
                 hit = wanted[place] == hashes.view(np.int64)
+                done = -1
                 for h, a, b in zip(hashes[hit].tolist(), first[hit].tolist(), (last[hit] + length).tolist()):
                     passage = raw[a:b]
-                    if first_doc.setdefault((h, passage), key) == key:
-                        rows.append((h, key, a, b - a, passage))
+                    if seen.setdefault((h, passage), key) == key:
+                        fresh.append((h, key, a, passage))
+                    elif a <= done:
+                        spans[-1] = (key, spans[-1][1], b)
+                        done = b
                     else:
-                        rows.append((key, key, a, b - a, None))
-                if len(rows) > 50_000:
-                    yield record_batch(rows, schema)
-                    rows = []
-            yield record_batch(rows, schema)
+                        spans.append((key, a, b))
+                        done = b
+                if len(fresh) > 1_000_000:
+                    yield record_batch(list(packed(fresh)), schema)
+                    fresh = []
+            out = list(packed(fresh)) if fresh else []
+            if spans:
+                doc, start, end = map(np.array, zip(*spans))
+                out.append((int(doc[0] % buckets), bytes(HASH_BYTES * len(doc)), squeezed(doc), squeezed(start), squeezed(end - start), None))
+            yield record_batch(out, schema)
 
     return texts.mapInArrow(run, PASSAGE_DDL)
 
@@ -188,7 +218,8 @@ def earlier_matches(strings: list[bytes], docs: np.ndarray, length: int) -> tupl
 
     Suffixes are sorted by their first ``length`` bytes. Walking back and forth in
     that order, the nearest suffix of a smaller document shares most; it shares
-    ``length`` bytes exactly when no border of unequal suffixes lies between."""
+    ``length`` bytes exactly when no border of unequal suffixes lies between. Many
+    suffixes are sorted in classes by their first eight bytes."""
     sizes = np.array([len(s) for s in strings])
     text = np.frombuffer(b"".join(strings) + bytes(8), np.uint8)
     count = sizes - length + 1
@@ -198,69 +229,71 @@ def earlier_matches(strings: list[bytes], docs: np.ndarray, length: int) -> tupl
     eight = np.zeros(len(text) - 7, np.uint64)
     for i in range(8):
         eight = eight << np.uint64(8) | text[i:len(text) - 7 + i]
-    columns = [eight[start + min(i, length - 8)] for i in range(0, length, 8)]
-    order = np.lexsort(columns[::-1])
-    border = np.zeros(len(order), bool)
-    border[:1] = True
-    for column in columns:
-        ordered = column[order]
-        border[1:] |= ordered[1:] != ordered[:-1]
-    doc = np.unique(docs, return_inverse=True)[1][string[order]]
-    run = np.cumsum(border)
-    most = int(doc.max(initial=0)) + 1
-    before = np.minimum.accumulate(doc - run * most) + run * most
-    after = np.minimum.accumulate((doc + run * most)[::-1])[::-1] - run * most
-    found = order[np.minimum(before, after) < doc]
-    return string[found], offset[found]
+    classes = len(start) // SORTED_AT_ONCE + 1
+    of_class = mix(eight[start]) % np.uint64(classes)
+    ranked = np.unique(docs, return_inverse=True)[1]
+    most = int(ranked.max(initial=0)) + 1
+    found = []
+    for c in range(classes):
+        chosen = np.flatnonzero(of_class == c)
+        columns = [eight[start[chosen] + min(i, length - 8)] for i in range(0, length, 8)]
+        order = np.lexsort(columns[::-1])
+        border = np.zeros(len(order), bool)
+        for column in columns:
+            border[1:] |= column[order[1:]] != column[order[:-1]]
+        doc, run = ranked[string[chosen[order]]], np.cumsum(border)
+        before = np.minimum.accumulate(doc - run * most) + run * most
+        after = np.minimum.accumulate((doc + run * most)[::-1])[::-1] - run * most
+        found.append(chosen[order[np.minimum(before, after) < doc]])
+    at = np.sort(np.concatenate(found))
+    return string[at], offset[at]
 
 
 def repeated_spans(around: DataFrame, length: int) -> DataFrame:
     """Spans of documents that stand in an earlier one; they may overlap."""
-    schema = arrow_schema(SPAN_DDL)
+    def batch_of(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (doc, start, end)], ["doc_id", "start", "end"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spans: list[tuple] = []
-        pool: list[tuple[int, int, bytes]] = []
-
-        def from_pool() -> Iterator[tuple[int, int, int]]:
-            if pool:
-                docs, starts, strings = zip(*pool)
-                string, offset = earlier_matches(list(strings), np.array(docs), length)
-                order = np.lexsort((offset, string))
-                string, offset = string[order], offset[order]
-                new = np.ones(len(string), bool)
-                new[1:] = (string[1:] != string[:-1]) | (offset[1:] != offset[:-1] + 1)
-                first = np.flatnonzero(new)
-                last = np.append(first[1:], len(string)) - 1
-                for s, a, b in zip(string[first].tolist(), offset[first].tolist(), offset[last].tolist() if len(first) else ()):
-                    yield docs[s], starts[s] + a, starts[s] + b + length
-            pool.clear()
-
-        rows = (r for batch in batches for r in zip(*(batch.column(i).to_pylist() for i in range(5))))
-        for _, same_anchor in groupby(rows, lambda r: r[0]):
-            different: list[tuple[int, int, bytes]] = []
-            passage, least = None, 0
-            for _, key, start, size, here in same_anchor:
-                if here is None:
-                    spans.append((key, start, start + size))
-                elif here != passage:
-                    passage, least = here, key
-                    different.append((key, start, here))
-                elif key > least:
-                    spans.append((key, start, start + size))
-                else:
-                    different.append((key, start, here))
-                if len(spans) > 50_000:
-                    yield record_batch(spans, schema)
-                    spans = []
-            if len(different) > 1:
-                pool += different
-            if len(pool) * 14 > POOL:
-                spans += from_pool()
-        yield record_batch([*spans, *from_pool()], schema)
+    def new(*columns: np.ndarray) -> np.ndarray:
+        """Where sorted rows differ from the row before."""
+        out = np.ones(len(columns[0]), bool)
+        out[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+        return out
 
-    ordered = around.repartition("anchor").sortWithinPartitions("anchor", "passage", "doc_id", "start")
-    return ordered.mapInArrow(run, SPAN_DDL)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ([r.column(c)[i].as_py() for c in range(6)] for r in batches for i in range(r.num_rows))
+        for _, bucket in groupby(rows, lambda r: r[0]):
+            parts, strings = [], []
+            for _, hashes, docs, starts, sizes, text in bucket:
+                hashes = unpacked_hashes(hashes)
+                doc, start, size = (restored(x, len(hashes)) for x in (docs, starts, sizes))
+                if text is None:
+                    yield batch_of(doc, start, start + size)
+                    continue
+                text = pa.decompress(text, decompressed_size=int(size.sum()), codec="zstd", asbytes=True)
+                ends = np.cumsum(size)
+                strings += [text[a:b] for a, b in zip((ends - size).tolist(), ends.tolist())]
+                parts.append((hashes, doc, start, size))
+            if not parts:
+                continue
+            anchor, doc, start, size = map(np.concatenate, zip(*parts))
+            content = np.fromiter(map(hash, strings), np.int64, len(strings))
+            order = np.lexsort((start, doc, content, anchor))
+            anchor, doc, start, size, content = (x[order] for x in (anchor, doc, start, size, content))
+            first = new(anchor, content)
+            later = doc > doc[first][np.cumsum(first) - 1]
+            yield batch_of(doc[later], start[later], (start + size)[later])
+            group = np.cumsum(new(anchor)) - 1
+            left = np.flatnonzero(~later & (np.bincount(group, first)[group] > 1))
+            if len(left):
+                string, offset = earlier_matches([strings[i] for i in order[left]], doc[left], length)
+                if len(string):
+                    begin = np.flatnonzero(new(string, offset - np.arange(len(string))))
+                    end = np.append(begin[1:], len(string)) - 1
+                    at = left[string[begin]]
+                    yield batch_of(doc[at], start[at] + offset[begin], start[at] + offset[end] + length)
+
+    return around.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, SPAN_DDL)
 
 
 def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
@@ -286,10 +319,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("raw"))
     size = texts.agg(F.sum(F.length("raw"))).first()[0] or 0
-    shared = shared_anchors(anchor_batches(texts, length, buckets=int(size // 16_000_000) + 16))
+    buckets = int(size // 16_000_000) + 16
+    shared = shared_anchors(anchor_batches(texts, length, buckets))
     anchors_of = shared.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
     # Both joins read one shuffle of the texts; a filter here would make them differ.
-    spans = repeated_spans(passages(texts.join(anchors_of, "doc_id", "left"), length), length)
+    spans = repeated_spans(passages(texts.join(anchors_of, "doc_id", "left"), length, buckets), length)
     spans_of = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     schema = arrow_schema(RESULT_DDL)
 
