@@ -14,17 +14,24 @@ ALPHABET = st.sampled_from(list("aZéÉçßΩωЖжنع中4 -'\t\n 　\x1c.") +
 
 def python_title(s: str) -> str:
     runs = regex.findall(r"\p{L}+|\P{L}+", s)
-    return "".join(w[:1].upper() + w[1:].lower() if regex.match(r"\p{L}", w) else w for w in runs)
+
+    def cased(w: str) -> str:
+        first = w[0].upper()  # two letters for the sharp s, of which one stays upper case
+        return first[0] + first[1:].lower() + w[1:].lower()
+
+    return "".join(cased(w) if regex.match(r"\p{L}", w) else w for w in runs)
 
 
 @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.text(ALPHABET, max_size=12), min_size=200, max_size=200))
 def test_text_functions_against_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    got = df.select("v", title_case(F.col("v")).alias("t"), strip_whitespace(F.col("v")).alias("s")).collect()
+    df = df.withColumn("t", title_case(F.col("v")))
+    got = df.select("v", "t", title_case(F.col("t")).alias("again"), strip_whitespace(F.col("v")).alias("s")).collect()
     for row in got:
         assert row.s == row.v.strip(), repr(row.v)
         assert row.t == python_title(row.v), repr(row.v)
+        assert row.again == row.t, repr(row.v)
 
 
 DATE_ALPHABET = st.sampled_from(list("0123456789--.. x"))

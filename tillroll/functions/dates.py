@@ -18,11 +18,12 @@ SERIAL_EPOCH = _dt.date(1899, 12, 30)
 
 # An optional minus, 1 to 5 digits and an optional fraction. Five digits reach
 # the year 2173 and keep values such as 20260219 from being read as day counts.
-SERIAL_PATTERN = r"^-?\d{1,5}(\.\d+)?$"
+# Patterns end with \z, as $ would also accept a line break after the value.
+SERIAL_PATTERN = r"^-?\d{1,5}(\.\d+)?\z"
 # 'YYYY-MM-DD' followed by 'T' or a space: a date-time that keeps its time.
 DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]"
 # Month-day-year joined by '-', one or two digit month and day, 4-digit year.
-MONTH_DAY_YEAR_PATTERN = r"^\d{1,2}-\d{1,2}-\d{4}$"
+MONTH_DAY_YEAR_PATTERN = r"^\d{1,2}-\d{1,2}-\d{4}\z"
 MONTH_DAY_YEAR_FORMAT = "M-d-yyyy"
 
 # English three-letter month abbreviations, January to December.

@@ -65,7 +65,12 @@ def _title_case_by_runs(c: Column) -> Column:
         runs,
         lambda w: F.when(
             w.rlike(_STARTS_WITH_LETTER),
-            F.concat(F.upper(w.substr(1, 1)), F.lower(w.substr(2, 2147483647))),
+            # The upper case of one letter may be several; only the first stays upper.
+            F.concat(
+                F.upper(w.substr(1, 1)).substr(1, 1),
+                F.lower(F.upper(w.substr(1, 1)).substr(2, 2147483647)),
+                F.lower(w.substr(2, 2147483647)),
+            ),
         ).otherwise(w),
     )
     return F.array_join(cased, "")

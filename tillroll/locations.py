@@ -75,7 +75,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (default from
     ``spark.tillroll.broadcastMaxRows``), so broadcasting it, or anything with
-    at most as many rows, is safe. Stops counting past the limit."""
+    at most as many rows, is safe. A plain count, which tasks sum on their own."""
     if max_rows is None:
         max_rows = int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows

@@ -124,20 +124,33 @@ def product_price_lookup(products: DataFrame) -> DataFrame:
     )
 
 
+# Parts a hot product's rows are dealt into when they join a large price lookup.
+PRICE_LANES = 32
+
+
 def impute_prices(df: DataFrame, lookup: DataFrame, broadcast: bool = True) -> DataFrame:
     """Fill missing (null or NaN) prices from ``lookup`` (product_id, price).
 
     A present price is kept. The lookup has one row per product, so the row
     count never changes. ``broadcast`` should only be set when the lookup's
-    size has been checked; otherwise Spark chooses the join.
+    size has been checked. Otherwise only rows without a price meet the lookup, a
+    hot product's in ``PRICE_LANES`` parts, and all others spread evenly.
     """
     right = lookup.select(
         F.col("product_id").alias("_lookup_product_id"),
         F.col("price").alias("_list_price"),
     )
+    same_product = F.col("product_id") == F.col("_lookup_product_id")
     if broadcast:
-        right = F.broadcast(right)
-    joined = df.join(right, F.col("product_id") == F.col("_lookup_product_id"), "left")
+        joined = df.join(F.broadcast(right), same_product, "left")
+    else:
+        spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+        missing = nan_to_null(F.col("price")).isNull()
+        lane = F.when(missing, F.pmod(spread, F.lit(PRICE_LANES))).otherwise(-1 - F.pmod(spread, F.lit(2**40)))
+        lanes = right.withColumn("_lookup_lane", F.explode(F.sequence(F.lit(0), F.lit(PRICE_LANES - 1)).cast("array<bigint>")))
+        lanes = lanes.withColumn("_lookup_key", F.xxhash64("_lookup_product_id", "_lookup_lane"))
+        keyed = df.withColumn("_key", F.xxhash64("product_id", lane)).withColumn("_lane", lane)
+        joined = keyed.join(lanes, (F.col("_key") == F.col("_lookup_key")) & same_product & (F.col("_lane") == F.col("_lookup_lane")), "left")
     filled = F.coalesce(nan_to_null(F.col("price")), F.col("_list_price"))
     return joined.select(*[filled.alias(c) if c == "price" else F.col(c) for c in df.columns])
 

@@ -76,11 +76,12 @@ def core_kpis(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_measures(df: DataFrame, lg_config_k: int = 16) -> DataFrame:
-    """The exact core figures plus HyperLogLog estimates of distinct
-    transactions and customers, in one pass."""
+def approx_core_kpis(df: DataFrame, lg_entries: int = 16) -> DataFrame:
+    """The core figures with distinct transactions and customers from theta
+    sketches of 2^lg_entries entries: exact up to about that many different values,
+    then within 2%. One pass and one plan at any size."""
     def sketch(c: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k))
+        return F.theta_sketch_estimate(F.theta_sketch_agg(F.col(c), lg_entries))
 
     revenue_total = F.sum(F.col("revenue").cast(MONEY_DECIMAL))
     return df.agg(

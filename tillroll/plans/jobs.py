@@ -288,29 +288,9 @@ def core_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.core_kpis(cleaned_rows(spark, tables_dir))
 
 
-def approx_core_kpis(spark: SparkSession, tables_dir: str, lg_config_k: int = 16, exact_below: int = 10000) -> DataFrame:
-    """Core KPIs with sketch-based distinct counts.
-
-    Distinct transactions and customers come from HyperLogLog sketches with
-    2^lg_config_k slots (relative standard error about 0.4% at 16), merged
-    across tasks like any partial aggregate, in the same pass as the exact
-    measures. When an estimate is below ``exact_below``, that count is small
-    enough to take exactly, so small inputs get exact counts and large ones
-    never pay for them."""
-    cleaned = cleaned_rows(spark, tables_dir)
-    row = R.approx_measures(cleaned, lg_config_k).first()
-    counts = {}
-    for col in ("transactions", "customers"):
-        estimate = row[col]
-        counts[col] = estimate
-        if estimate < exact_below:
-            id_col = "transaction_id" if col == "transactions" else "customer_id"
-            counts[col] = cleaned.agg(F.countDistinct(id_col)).first()[0]
-    values = [(row["total_revenue"], counts["transactions"], counts["customers"],
-               row["avg_order_value"], row["avg_discount"], row["units_sold"])]
-    schema = ("total_revenue double, transactions bigint, customers bigint, "
-              "avg_order_value double, avg_discount double, units_sold bigint")
-    return spark.createDataFrame(values, schema)
+def approx_core_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Core KPIs with sketched distinct counts, in one pass over the cleaned rows."""
+    return R.approx_core_kpis(cleaned_rows(spark, tables_dir))
 
 
 def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -453,12 +433,14 @@ def export_reports(spark: SparkSession, tables_dir: str, output_dir: str | None
     """Write the five reports as CSV with their published headers; return one
     row per report with its header and rows written."""
     base = output_dir or output_path(spark, input_tag(tables_dir), "export")
-    cleaned = cleaned_rows(spark, tables_dir)
+    # Cleaned once and read back: the reports scan it several times.
+    staged = f"{base.rstrip('/')}/cleaned_retail_data"
+    write_table(cleaned_rows(spark, tables_dir), staged, "parquet")
     results = []
-    for name, report in report_tables(cleaned).items():
+    for name, report in report_tables(spark.read.parquet(staged)).items():
         headers = REPORT_HEADERS[name]
         named = report.select(*[F.col(c).alias(h) for c, h in headers.items()])
-        small = name != "rfm_segments"
+        small = name not in ("rfm_segments", "kpi_top_products")  # these grow with customers and the catalogue
         rows = write_csv(named, f"{base.rstrip('/')}/{name}", single_file=small)
         results.append((name, ",".join(headers.values()), rows))
     return spark.createDataFrame(results, "report string, header string, rows bigint")

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from tillroll.sinks.tables import write_table
 
-# Magnitudes below this print as plain decimals with up to 18 fraction digits.
-_PLAIN_LIMIT = 1e20
-
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -33,10 +30,24 @@ READ_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "tru
 
 def plain_number(c: Column) -> Column:
     """Text of a double without exponent: the shortest decimal that reads back
-    as the same double, trailing zeros removed."""
-    decimal_text = c.cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(decimal_text, r"0+$", ""), r"\.$", "")
-    return F.when(F.abs(c) < F.lit(_PLAIN_LIMIT), trimmed).otherwise(c.cast("string"))
+    as the same double. Digits come from the double's own text, where an exponent
+    only moves the point."""
+    text = c.cast("string")
+    sign = F.regexp_extract(text, "^-", 0)
+    whole = F.regexp_extract(text, r"^-?(\d)\.", 1)
+    fraction = F.regexp_extract(text, r"\.(\d+)E", 1)
+    exponent = F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), whole, F.regexp_replace(fraction, "0+$", ""))
+    digits = F.rpad(fraction, F.greatest(exponent, F.length(fraction)), "0")
+    large = F.concat(
+        sign, whole, F.substring(digits, F.lit(1), exponent),
+        F.when(F.length(fraction) > exponent, F.concat(F.lit("."), F.substring(digits, exponent + 1, F.length(digits)))).otherwise(""),
+    )
+    return (
+        F.when(~text.contains("E"), F.regexp_replace(text, r"\.0$", ""))
+        .when(exponent < 0, small)
+        .otherwise(large)
+    )
 
 
 def csv_ready(df: DataFrame) -> DataFrame:

@@ -48,7 +48,9 @@ def _typed(df: DataFrame, name: str, spark_type: str) -> Column:
         return F.lit(None).cast(spark_type).alias(name)
     if dict(df.dtypes)[name] == spark_type:
         return F.col(name)
-    return F.col(name).try_cast(spark_type).alias(name)
+    converted = F.col(name).try_cast(spark_type)
+    lost = F.raise_error(F.concat(F.lit(f"{name} holds a value that is no {spark_type}: "), F.col(name).cast("string")))
+    return F.when(F.col(name).isNotNull() & converted.isNull(), lost.cast(spark_type)).otherwise(converted).alias(name)
 
 
 def conform_feed(df: DataFrame) -> DataFrame:
@@ -56,8 +58,8 @@ def conform_feed(df: DataFrame) -> DataFrame:
 
     Columns are matched by name, so feeds that store them in another order
     line up. A missing column becomes a typed null and a column of another
-    type is cast (values that do not convert become null); extra columns are
-    left out. ``validate_feed_schema`` reports all three cases.
+    type is cast, which fails on a value that does not convert; extra columns
+    are left out. ``validate_feed_schema`` reports all three cases.
     """
     return df.select(*[_typed(df, name, t) for name, t in FEED_COLUMNS])
 

@@ -21,6 +21,10 @@ from pyspark.sql.types import StructType
 from tillroll.operators.cleaning import combine_sources, keep_successful, repair_and_enrich
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def row_digest(df: DataFrame) -> Column:
     """SHA-256 (32 bytes) over every column of a row, equal exactly when the rows are equal
     under deduplication: null equals null, NaN equals NaN and -0.0 equals 0.0."""
@@ -64,4 +68,10 @@ def start_clean_stream(
     cleaned = clean_stream(feeds, lookup, broadcast_lookup, columns)
     writer = cleaned.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(sink_path)
+    # A query keeps the settings it starts with. Digests of all rows seen belong on disk, not in memory.
+    before = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB)
+    try:
+        return writer.start(sink_path)
+    finally:
+        spark.conf.set(STATE_STORE_CONF, before)
