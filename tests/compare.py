@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("retail_data1", "retail_data2", "product_details", "workbooks")
+TABLES = ("retail_data1", "retail_data2", "product_details", "workbooks", "retail_deliveries")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

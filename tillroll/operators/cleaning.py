@@ -241,12 +241,13 @@ def calendar_features(df: DataFrame, col: str = "transaction_date") -> DataFrame
     )
 
 
-def repair_and_enrich(deduplicated: DataFrame, lookup: DataFrame, broadcast_lookup: bool) -> DataFrame:
-    """The steps after deduplication, in cleaning order."""
+def repair_and_enrich(deduplicated: DataFrame, lookup: DataFrame | None, broadcast_lookup: bool) -> DataFrame:
+    """The steps after deduplication, in cleaning order. Without a lookup, missing
+    prices stay missing."""
+    dated = standardize_dates(deduplicated)
+    priced = dated if lookup is None else impute_prices(dated, lookup, broadcast_lookup)
     return (
-        deduplicated.transform(standardize_dates)
-        .transform(impute_prices, lookup, broadcast_lookup)
-        .transform(keep_positive_quantity)
+        priced.transform(keep_positive_quantity)
         .transform(standardize_categories)
         .transform(normalize_text)
         .transform(mask_pii)
@@ -256,7 +257,7 @@ def repair_and_enrich(deduplicated: DataFrame, lookup: DataFrame, broadcast_look
     )
 
 
-def clean_transactions(combined: DataFrame, lookup: DataFrame, broadcast_lookup: bool = True) -> DataFrame:
+def clean_transactions(combined: DataFrame, lookup: DataFrame | None, broadcast_lookup: bool = True) -> DataFrame:
     """The cleaned, masked and enriched transaction table from combined raw rows.
 
     Deduplication runs once, on raw values, before any repair: rows that differ

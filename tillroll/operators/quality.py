@@ -251,34 +251,37 @@ def cleaning_audit(combined: DataFrame) -> DataFrame:
     return out.withColumn("dropped", F.col("rows_before") - F.col("rows_after")).orderBy("position")
 
 
+# Copies that one task writes out of a group of equal rows.
+COPIES_PER_CHUNK = 10_000
+
+
 def rejected_rows(combined: DataFrame) -> DataFrame:
     """Every raw row that cleaning drops, with the first step that drops it.
 
-    Duplicates are found without gathering a group of copies in one task: each
-    successful row gets a unique id, the smallest id per distinct row is the
-    survivor (an aggregate collapsed map-side), and the other rows come from an
-    anti join on that unique id, whose keys spread evenly."""
+    Equal successful rows are counted in one shuffle, map-side first. A group
+    then gives its copies beyond the first, and the first as well when a later
+    check drops it. Large groups are written out in chunks by several tasks."""
     cols = combined.columns
     ok = is_successful(F.col("payment_status"))
     failed = combined.where(~ok).withColumn("reason", F.lit("payment_status"))
-    successful = combined.where(ok).withColumn("_row_id", F.monotonically_increasing_id())
-    survivors = successful.groupBy(*cols).agg(F.min("_row_id").alias("_row_id"))
-    copies = (
-        successful.join(survivors.select("_row_id"), "_row_id", "left_anti")
-        .select(*cols)
-        .withColumn("reason", F.lit("duplicate"))
+    groups = combined.where(ok).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    first = F.when(~has_positive_quantity(F.col("quantity")), "quantity").when(
+        ~has_valid_discount(F.col("discount")), "discount"
     )
-    quantity = (
-        survivors.where(~has_positive_quantity(F.col("quantity")))
-        .select(*cols)
-        .withColumn("reason", F.lit("quantity"))
+    dropped = F.array(
+        F.struct(F.lit("duplicate").alias("reason"), (F.col("_copies") - 1).alias("_rows")),
+        F.struct(first.alias("reason"), F.when(first.isNotNull(), 1).otherwise(0).cast("bigint").alias("_rows")),
     )
-    discount = (
-        survivors.where(has_positive_quantity(F.col("quantity")) & ~has_valid_discount(F.col("discount")))
-        .select(*cols)
-        .withColumn("reason", F.lit("discount"))
+    size = F.lit(COPIES_PER_CHUNK)
+    chunks = (
+        groups.select(*cols, F.inline(dropped))
+        .where("_rows > 0")
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_rows") - 1) / size))))
+        .withColumn("_rows", F.least(size.cast("bigint"), F.col("_rows") - F.col("_chunk") * size))
+        .repartition("_chunk", *cols)
     )
-    return failed.unionByName(copies).unionByName(quantity).unionByName(discount)
+    copies = chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_rows"))))
+    return failed.unionByName(copies.select(*cols, "reason"))
 
 
 def validate_feed_schema(spark: SparkSession, feeds: Mapping[str, DataFrame]) -> DataFrame:

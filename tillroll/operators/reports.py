@@ -197,19 +197,17 @@ def mom_growth(monthly: DataFrame) -> DataFrame:
 
 
 def regional_insights(df: DataFrame) -> DataFrame:
-    """Revenue and share per city, payment method and channel in one table."""
-    parts = [
-        revenue_by(df, key, order="key").select(
-            F.lit(dimension).alias("dimension"), F.col(key).alias("value"), "revenue"
-        )
-        for dimension, key in (
-            ("city", "city"),
-            ("payment_method", "payment_method"),
-            ("purchase_location", "purchase_location"),
-        )
-    ]
-    stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return with_share(stacked, partition_by=("dimension",)).orderBy("dimension", "value")
+    """Revenue and share per city, payment method and channel in one table, from
+    one pass in which every row counts towards its three values."""
+    dimensions = ("city", "payment_method", "purchase_location")
+    values = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in dimensions])
+    report = (
+        df.select("revenue", F.inline(values))
+        .where(F.col("value").isNotNull())
+        .groupBy("dimension", "value")
+        .agg(money_sum(F.col("revenue")).alias("revenue"))
+    )
+    return with_share(report, partition_by=("dimension",)).orderBy("dimension", "value")
 
 
 def city_channel_revenue(df: DataFrame) -> DataFrame:
@@ -330,3 +328,59 @@ def discount_band_revenue(df: DataFrame) -> DataFrame:
     return out.withColumn("band_order", F.element_at(order, F.col("discount_band")).cast("int")).orderBy(
         "category", "band_order"
     )
+
+
+def double_counted_transactions(df: DataFrame) -> DataFrame:
+    """Transaction ids with several cleaned rows: how many, from how many sources,
+    their revenue, and what it exceeds that of the largest row by."""
+    cents = F.col("revenue").cast(MONEY_DECIMAL)
+    zero = F.lit(0).cast(MONEY_DECIMAL)
+    total, largest = F.coalesce(F.sum(cents), zero), F.coalesce(F.max(cents), zero)
+    return (
+        df.where(F.col("transaction_id").isNotNull())
+        .groupBy("transaction_id")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.size(F.collect_set("source")).cast("bigint").alias("sources"),  # as many as there are feeds
+            total.cast("double").alias("revenue"),
+            (total - largest).cast("double").alias("overstated"),
+        )
+        .where(F.col("rows") > 1)
+        .orderBy("transaction_id")
+    )
+
+
+def also_bought(df: DataFrame) -> DataFrame:
+    """Pairs of products with common buyers, and their lift: how much more often
+    customers buy both than if they chose each on its own.
+
+    Customers with equal sets of products are counted together before any pair
+    is made, so pairs grow with the different baskets, not with the customers."""
+    ensure_checkpoint_dir(df.sparkSession)
+    baskets = (
+        df.where(F.col("customer_id").isNotNull() & F.col("product_name").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.sort_array(F.collect_set("product_name")).alias("products"))
+        .groupBy("products")
+        .agg(F.count(F.lit(1)).alias("customers"))
+        .select(F.sha2(F.to_json("products"), 256).alias("basket"), "products", "customers")
+        .checkpoint()
+    )
+    everyone = baskets.agg(F.sum("customers").alias("n")).scalar()
+    items = baskets.select("basket", "customers", F.explode("products").alias("product"))
+    buyers = items.groupBy("product").agg(F.sum("customers").alias("buyers"))
+    first = items.select("basket", "customers", F.col("product").alias("product_a"))
+    second = items.select("basket", F.col("product").alias("product_b"))
+    pairs = (
+        first.join(second, "basket")
+        .where(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.sum("customers").alias("buyers"))
+    )
+    lift = F.col("buyers").cast("double") * everyone / (F.col("a_buyers").cast("double") * F.col("b_buyers"))
+    return (
+        pairs.join(buyers.toDF("product_a", "a_buyers"), "product_a")
+        .join(buyers.toDF("product_b", "b_buyers"), "product_b")
+        .select("product_a", "product_b", "buyers", "a_buyers", "b_buyers", lift.alias("lift"))
+        .orderBy("product_a", "product_b")
+    )

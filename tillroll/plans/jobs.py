@@ -13,13 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions import nan_to_null
 from tillroll.operators import cleaning as C
+from tillroll.operators import deliveries as D
+from tillroll.operators import prices as P
 from tillroll.operators import quality as Q
 from tillroll.operators import reports as R
 from tillroll.operators import segments as S
-from tillroll.locations import fits_broadcast, input_tag, output_path
+from tillroll.locations import ensure_checkpoint_dir, fits_broadcast, input_tag, output_path
 from tillroll.sinks import archive_files, publish, write_csv, write_table
 from tillroll.sources import FEED_COLUMNS, read_feeds, read_products, read_sheet, read_sheets, read_workbook_files
+from tillroll.sources.tables import read_table
 
 # Column order of the cleaned transaction table.
 CLEANED_COLUMNS = (
@@ -365,6 +369,49 @@ def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.customer_cohorts(cleaned_rows(spark, tables_dir))
 
 
+def double_counted_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.double_counted_transactions(cleaned_rows(spark, tables_dir))
+
+
+def also_bought(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.also_bought(cleaned_rows(spark, tables_dir))
+
+
+def sale_price_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prices charged against the list price of their time; only rows whose price
+    came with the feed."""
+    products = read_products(spark, tables_dir)
+    charged = combined_rows(spark, tables_dir).where(nan_to_null(F.col("price")).isNotNull())
+    return P.sale_price_audit(C.clean_transactions(charged, None), products, fits_broadcast(products))
+
+
+# Daily deliveries.
+
+def delivered_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned deliveries as a lazy plan: the columns of the cleaned table,
+    then ``batch_time`` and the columns only deliveries have."""
+    deliveries = read_table(spark, tables_dir, "retail_deliveries")
+    lookup, small = price_lookup(spark, tables_dir)
+    known = {name for name, _ in FEED_COLUMNS} | {"source"}
+    own = [c for c in deliveries.columns if c not in known]
+    return D.clean_deliveries(deliveries, lookup, small).select(*CLEANED_COLUMNS, *own)
+
+
+def clean_deliveries(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean the daily deliveries, write ``cleaned_deliveries`` (replacing the
+    previous table) and return the written table."""
+    path = output_dir or output_path(spark, input_tag(tables_dir), "cleaned_deliveries")
+    return _written(spark, delivered_rows(spark, tables_dir), path)
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.late_arrivals(delivered_rows(spark, tables_dir))
+
+
+def restated_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.restated_monthly_revenue(delivered_rows(spark, tables_dir))
+
+
 # Customer segments.
 
 def snapshot_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -396,8 +443,10 @@ def rfm_segments(spark: SparkSession, tables_dir: str, output_dir: str | None =
 
 
 def repeat_purchase_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cleaned = cleaned_rows(spark, tables_dir)
-    return S.repeat_purchase_intervals(cleaned, S.rfm_segments(S.rfm_metrics(cleaned)))
+    # Cleaned once: segments and purchase days both read the checkpoint.
+    ensure_checkpoint_dir(spark)
+    used = cleaned_rows(spark, tables_dir).select("transaction_id", "customer_id", "transaction_date", "revenue").checkpoint()
+    return S.repeat_purchase_intervals(used, S.rfm_segments(S.rfm_metrics(used)))
 
 
 def segment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -487,6 +536,15 @@ def workbook_sheet_scan(spark: SparkSession, tables_dir: str, sheet: str = "reta
     return read_sheet(read_workbook_files(spark, tables_dir), sheet)
 
 
+def workbook_price_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price sheet of every landing workbook against the list prices in force
+    when it landed."""
+    files, products = read_workbook_files(spark, tables_dir), read_products(spark, tables_dir)
+    sheet = read_sheet(files, "product_details", columns=(("product_id", "bigint"), ("price", "double")))
+    landed = sheet.join(files.select("path", "modified_at"), "path")
+    return P.sheet_price_check(landed, products, fits_broadcast(products))
+
+
 def archive_raw(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the raw-zone archive of the landing files and return it."""
     path = output_dir or output_path(spark, input_tag(tables_dir), "raw", "workbooks")

@@ -454,6 +454,74 @@ GROUP BY s.segment ORDER BY s.segment"""
 
 ARCHIVE_RAW = "SELECT path, length, sha256(content) AS sha256, content FROM workbooks"
 
+DOUBLE_COUNTED_TRANSACTIONS = f"""WITH {CLEANED}, cents AS (
+  SELECT transaction_id, source, CAST(revenue AS DECIMAL(38,2)) AS revenue FROM cleaned WHERE transaction_id IS NOT NULL
+)
+SELECT transaction_id, count(*) AS rows, count(DISTINCT source) AS sources,
+  CAST(coalesce(sum(revenue), 0) AS DOUBLE) AS revenue,
+  CAST(coalesce(sum(revenue) - max(revenue), 0) AS DOUBLE) AS overstated
+FROM cents GROUP BY transaction_id HAVING count(*) > 1 ORDER BY transaction_id"""
+
+ALSO_BOUGHT = f"""WITH {CLEANED}, bought AS (
+  SELECT DISTINCT customer_id, product_name FROM cleaned WHERE customer_id IS NOT NULL AND product_name IS NOT NULL
+), sold AS (SELECT product_name, count(*) AS buyers FROM bought GROUP BY product_name
+), pairs AS (
+  SELECT a.product_name AS product_a, b.product_name AS product_b, count(*) AS buyers
+  FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_name < b.product_name GROUP BY ALL
+)
+SELECT product_a, product_b, p.buyers, a.buyers AS a_buyers, b.buyers AS b_buyers,
+  p.buyers * (SELECT count(DISTINCT customer_id) FROM bought) / (a.buyers * b.buyers) AS lift
+FROM pairs p JOIN sold a ON a.product_name = product_a JOIN sold b ON b.product_name = product_b
+ORDER BY product_a, product_b"""
+
+
+def price_at_sql(product: str, time: str) -> str:
+    """The list price of a product at a time, as a scalar subquery."""
+    return (
+        f"(SELECT max(struct_pack(at := p.updated_at, price := coalesce({nan_null_sql('p.price')}, '-infinity'))).price "
+        f"FROM product_details p WHERE p.product_id = {product} AND p.updated_at <= {time})"
+    )
+
+
+SALE_PRICE_AUDIT = f"""WITH {CLEANED.replace("WHERE payment_status = 'successful'", "WHERE payment_status = 'successful' AND NOT isnan(price)")},
+listed AS (
+  SELECT *, nullif({price_at_sql('c.product_id', 'c.transaction_date')}, '-infinity') AS list_price FROM cleaned c
+), compared AS (
+  SELECT product_id, price, list_price, CAST(revenue AS DECIMAL(38,2)) AS revenue,
+    CAST({revenue_sql('list_price', 'quantity', 'discount')} AS DECIMAL(38,2)) AS list_revenue
+  FROM listed WHERE list_price IS NOT NULL
+)
+SELECT product_id, count(*) AS rows, count(*) FILTER (price < list_price) AS below_rows,
+  count(*) FILTER (price > list_price) AS above_rows, CAST(coalesce(sum(revenue), 0) AS DOUBLE) AS revenue,
+  CAST(coalesce(sum(list_revenue - revenue) FILTER (price < list_price), 0) AS DOUBLE) AS undercharged,
+  CAST(coalesce(sum(revenue - list_revenue) FILTER (price > list_price), 0) AS DOUBLE) AS overcharged
+FROM compared GROUP BY product_id ORDER BY product_id"""
+
+DELIVERED = CLEANED.replace(COMBINED, f"""combined AS (
+  SELECT {FEED_COLUMNS_SQL}, source, till, min(batch_time) AS batch_time
+  FROM retail_deliveries WHERE payment_status = 'successful' GROUP BY ALL
+)""").replace("d.source\n", "d.source, d.batch_time, d.till\n").replace(
+    "purchase_location, source,\n", "purchase_location, source, batch_time, till,\n"
+)
+CLEAN_DELIVERIES = f"WITH {DELIVERED} SELECT {CLEANED_COLUMNS_SQL}, batch_time, till FROM cleaned"
+LATE_ARRIVALS = f"""WITH {DELIVERED}, aged AS (
+  SELECT *, greatest(0, datediff('month', transaction_date, batch_time)) AS months_late
+  FROM cleaned WHERE transaction_date IS NOT NULL
+)
+SELECT source, year, month, count(*) AS rows, {MONEY_SUM} AS revenue, count(*) FILTER (months_late > 0) AS late_rows,
+  CAST(coalesce(sum(CAST(revenue AS DECIMAL(38,2))) FILTER (months_late > 0), 0) AS DOUBLE) AS late_revenue,
+  max(months_late) AS max_months_late
+FROM aged GROUP BY source, year, month ORDER BY source, year, month"""
+RESTATED_MONTHLY_REVENUE = f"""WITH {DELIVERED}, arrived AS (
+  SELECT year, month, CAST(date_trunc('month', batch_time) AS DATE) AS report_month, revenue
+  FROM cleaned WHERE transaction_date IS NOT NULL
+), months AS (SELECT DISTINCT year, month, report_month FROM arrived)
+SELECT m.year, m.month, m.report_month, count(*) FILTER (a.report_month = m.report_month) AS added_rows,
+  CAST(coalesce(sum(CAST(revenue AS DECIMAL(38,2))) FILTER (a.report_month = m.report_month), 0) AS DOUBLE) AS added_revenue,
+  {MONEY_SUM} AS revenue
+FROM months m JOIN arrived a ON a.year = m.year AND a.month = m.month AND a.report_month <= m.report_month
+GROUP BY m.year, m.month, m.report_month ORDER BY m.year, m.month, m.report_month"""
+
 # Statements by query name.
 QUERIES: dict[str, str] = {
     "combine_sources": COMBINE_SOURCES,
@@ -507,6 +575,12 @@ QUERIES: dict[str, str] = {
     "city_channel_revenue": CITY_CHANNEL_REVENUE,
     "customer_cohorts": CUSTOMER_COHORTS,
     "discount_band_revenue": DISCOUNT_BAND_REVENUE,
+    "double_counted_transactions": DOUBLE_COUNTED_TRANSACTIONS,
+    "also_bought": ALSO_BOUGHT,
+    "sale_price_audit": SALE_PRICE_AUDIT,
+    "clean_deliveries": CLEAN_DELIVERIES,
+    "late_arrivals": LATE_ARRIVALS,
+    "restated_monthly_revenue": RESTATED_MONTHLY_REVENUE,
     "snapshot_date": SNAPSHOT_DATE,
     "rfm_metrics": RFM_METRICS,
     "recency_quartiles": RECENCY_QUARTILES,
