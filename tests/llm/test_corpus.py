@@ -189,6 +189,26 @@ def test_edit_distance_and_leaks(spark):
     assert sorted(r["doc_id"] for r in leaks.drop_leaks(documents(spark, texts), items).collect()) == [3, 4, 5]
 
 
+def test_a_stray_piece_does_not_hide_a_leak():
+    rng = random.Random(9)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(40)]
+    for _ in range(300):
+        item = leaks.plain(" ".join(rng.choice(words) for _ in range(20)))
+        budget = len(item) // 20
+        cut = leaks.pieces(item, budget)
+        leaked = list(item)
+        for offset, piece in rng.sample(cut, budget):  # one edit in all pieces but one
+            leaked[offset + rng.randrange(len(piece))] = "z"
+        stray = "".join(rng.choice(cut)[1] for _ in range(3))
+        text = f"{stray} {''.join(leaked)} {stray}"
+        [(item_id, edits, _, _)] = leaks.leak_finder([(1, item)], 0.05)(text)
+        assert (item_id, edits) == (1, leaks.best_match(item, leaks.plain(text), budget)[0])
+    # Only the second of two equal pieces is whole, so it also fits a wrong place.
+    item = "abcdefghijklmno " * 2 + "pqrstuvwxyzabcd " * 2 + "efghijklmnopqrst"
+    leaked = "0" + item[1:32] + "0" + item[33:48] + "0" + item[49:64] + "0" + item[65:]
+    assert leaks.leak_finder([(1, item)], 0.05)(leaked) == [(1, 4, 0, 80)]
+
+
 def test_personal_data_spans_and_redaction(spark):
     card = "4111 1111 1111 1111"
     text = f"write to ann.lee@mail.example.org or +1 (504) 555-2652, host 10.0.0.255, pay {card}, not 1.2.3.999"

@@ -98,17 +98,18 @@ def leak_finder(items: list[tuple[int, str]], error_rate: float):
     automaton.make_automaton()
 
     def find(text: str) -> list[tuple[int, int, int, int]]:
-        reduced, found, checked = plain(text), {}, {}
+        reduced, found, checked = plain(text), {}, set()
         for last, (size, uses) in automaton.iter(reduced):
             for i, offset in uses:
-                begin = last + 1 - size - offset
-                if checked.get(i, -1) >= begin:  # an earlier window already covers this place
-                    continue
                 item, budget = items[i][1], budgets[i]
-                low = max(0, begin - budget)
-                checked[i] = begin + budget
-                match = best_match(item, reduced[low:begin + len(item) + 2 * budget + 1], budget)
-                if match and (i not in found or match[0] < found[i][0]):
+                window = (last + 1 - size - offset) // (budget + 1)  # one check serves the next budget + 1 places
+                if (i, window) in checked:
+                    continue
+                checked.add((i, window))
+                first = window * (budget + 1)
+                low = max(0, first - budget)
+                match = best_match(item, reduced[low:first + len(item) + 2 * budget], budget)
+                if match and (i not in found or (match[0], low + match[1]) < found[i]):
                     found[i] = (match[0], low + match[1])
         if not found:
             return []

@@ -158,10 +158,9 @@ def score_quality(
     is better) and ``predicted`` (1 from a score of 0.5).
 
     ``labels`` has ``doc_id`` and ``quality``. Documents fall into thirds by the
-    checksum of their id: one third's labels are never used, so accuracy can be
-    measured there, one calibrates, and one fits the weights (both of the latter
-    change nothing about which rows are scored). A null text is scored as an
-    empty one. Without any usable label every score is 0.5. A null id is held
+    checksum of their id. The labels of one third are never used, so accuracy can
+    be measured there. Of the other labels a quarter calibrates and the rest fits
+    the weights. A null text is scored as an empty one. Without any usable label every score is 0.5. A null id is held
     out."""
     statistics = document_statistics(docs, id_col, text_col).checkpoint()
     third = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3, F.lit(held_out_third))
