@@ -105,3 +105,21 @@ def test_global_rank_random(spark, values, partitions):
     got = sorted((r.r, r.frequency, r.customer_id) for r in ranked.collect())
     expected = [(i + 1, f, c) for i, (f, c) in enumerate(sorted((f, c) for c, f in rows))]
     assert got == expected
+
+
+def test_segment_migration_by_hand(spark):
+    rows = [
+        ("a", 1, "2025-01-10 00:00:00", 10.0), ("b", 2, "2025-02-10 00:00:00", 20.0),
+        ("c", 1, "2025-08-01 00:00:00", 5.0), ("d", 3, "2025-08-02 00:00:00", 1.0),
+        ("e", None, "2025-12-01 00:00:00", 1.0), ("f", 4, None, 1.0),  # take no part
+    ]
+    cleaned = spark.createDataFrame(
+        rows, "transaction_id string, customer_id bigint, transaction_date string, revenue double"
+    ).withColumn("transaction_date", F.col("transaction_date").cast("timestamp_ntz"))
+    # Second quarter with sales: totals 9 (3+4+2), 6 (1+1+4) and 7 (4+2+1) for customers 1, 2 and 3.
+    assert [tuple(r) for r in S.segment_migration(cleaned, partitions=3).collect()] == [
+        (2025, 1, "New", "At Risk", 1), (2025, 1, "New", "Champions", 1),
+        (2025, 3, "At Risk", "Loyal Customers", 1), (2025, 3, "Champions", "Potential Loyalists", 1),
+        (2025, 3, "New", "Loyal Customers", 1),
+    ]
+    assert S.segment_migration(cleaned.limit(0)).count() == 0

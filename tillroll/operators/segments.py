@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import money_sum
+from tillroll.functions.numeric import MONEY_DECIMAL
 from tillroll.locations import ensure_checkpoint_dir
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -23,6 +24,7 @@ SEGMENTS = (
     (5, "Potential Loyalists"),
 )
 OTHER_SEGMENT = "At Risk"
+FIRST_TIME = "New"
 
 _LOCAL_POSITION_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -256,3 +258,80 @@ def repeat_purchase_intervals(cleaned: DataFrame, segments: DataFrame) -> DataFr
         .select("segment", "customers", "intervals", *[F.col("_q")[i].alias(f"q{i + 1}") for i in range(3)])
         .orderBy("segment")
     )
+
+
+def customers_by_quarter(cleaned: DataFrame) -> DataFrame:
+    """What was known of every customer at the end of each calendar quarter:
+    ``period`` (1 for the first quarter with sales), ``year``, ``quarter``,
+    customer_id, recency, frequency and monetary (exact cents).
+
+    Purchases are summed per customer and quarter, then running totals are
+    repeated for quarters without a purchase, so a customer has one row for each
+    quarter since the first. The calendar has one row per quarter."""
+    ensure_checkpoint_dir(cleaned.sparkSession)
+    activity = (
+        cleaned.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
+        .groupBy("customer_id", F.to_date(F.date_trunc("quarter", "transaction_date")).alias("starts"))
+        .agg(
+            F.max("transaction_date").alias("last_purchase"),
+            F.count("transaction_id").alias("frequency"),
+            F.coalesce(F.sum(F.col("revenue").cast(MONEY_DECIMAL)), F.lit(0)).cast(MONEY_DECIMAL).alias("monetary"),
+        )
+        .checkpoint()
+    )
+    calendar = activity.groupBy("starts").agg(F.max("last_purchase").alias("latest")).select(
+        "starts",
+        F.row_number().over(Window.orderBy("starts")).alias("period"),
+        _plus_one_day(F.col("latest")).alias("snapshot"),
+    )
+    last_period = calendar.agg(F.max("period").alias("last")).scalar()
+    history = Window.partitionBy("customer_id").orderBy("period")
+    so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = activity.join(F.broadcast(calendar.select("starts", "period")), "starts").select(
+        "customer_id",
+        "last_purchase",
+        F.sum("frequency").over(so_far).alias("frequency"),
+        F.sum("monetary").over(so_far).cast(MONEY_DECIMAL).alias("monetary"),
+        F.col("period").alias("since"),
+        (F.lead("period").over(history) - 1).alias("until"),
+    )
+    repeated = known.withColumn("period", F.explode(F.sequence("since", F.coalesce("until", last_period))))
+    return repeated.join(F.broadcast(calendar), "period").select(
+        "period",
+        F.year("starts").alias("year"),
+        F.quarter("starts").alias("quarter"),
+        "customer_id",
+        F.timestamp_diff("DAY", F.col("last_purchase"), F.col("snapshot")).cast("bigint").alias("recency"),
+        "frequency",
+        "monetary",
+    )
+
+
+def segment_migration(cleaned: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Customers per quarter by the segment they were in at the end of the
+    quarter before (``New`` for first-time buyers) and at the end of this one.
+
+    Each quarter is scored as if later sales did not exist. All quarters are
+    ranked in one global order that starts with the quarter; a customer's rank
+    within the quarter is what remains after the sizes of earlier quarters."""
+    by_frequency = global_rank(customers_by_quarter(cleaned), ["period", "frequency", "customer_id"], "_f_rank", partitions)
+    ranked = global_rank(by_frequency, ["period", "monetary", "customer_id"], "_m_rank", partitions)
+    edges = F.percentile(F.col("recency"), F.array(*[F.lit(p) for p in QUARTILES]))
+    quarters = ranked.groupBy("period").agg(F.count(F.lit(1)).alias("_n"), edges.alias("_edges"))
+    earlier = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    quarters = quarters.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    score = (
+        score_by_edges(F.col("recency"), *[F.col("_edges")[i] for i in range(len(QUARTILES))])
+        + score_by_rank(F.col("_f_rank") - F.col("_before"), F.col("_n"))
+        + score_by_rank(F.col("_m_rank") - F.col("_before"), F.col("_n"))
+    )
+    segments = ranked.join(F.broadcast(quarters), "period").select(
+        "period", "year", "quarter", "customer_id", segment_label(score).alias("to_segment")
+    )
+    previous = F.lag("to_segment").over(Window.partitionBy("customer_id").orderBy("period"))
+    return (
+        segments.withColumn("from_segment", F.coalesce(previous, F.lit(FIRST_TIME)))
+        .groupBy("year", "quarter", "from_segment", "to_segment")
+        .agg(F.count(F.lit(1)).alias("customers"))
+        .orderBy("year", "quarter", "from_segment", "to_segment")
+    )

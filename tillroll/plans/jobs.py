@@ -454,6 +454,10 @@ def segment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.segment_distribution(segments)
 
 
+def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.segment_migration(cleaned_rows(spark, tables_dir))
+
+
 # Publishing.
 
 def report_tables(cleaned: DataFrame) -> dict[str, DataFrame]:

@@ -440,6 +440,36 @@ SEGMENT_DISTRIBUTION = f"""WITH {RFM}
 SELECT segment, count(*) AS customers FROM segments WHERE segment IS NOT NULL
 GROUP BY segment ORDER BY customers DESC, segment"""
 
+# Scores every quarter from scratch, from all purchases up to its end.
+SEGMENT_MIGRATION = f"""WITH {CLEANED}, used AS (
+  SELECT *, date_trunc('quarter', transaction_date) AS starts FROM cleaned
+  WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
+), known AS (
+  SELECT q.starts, customer_id, max(transaction_date) AS last_purchase, count(transaction_id) AS frequency,
+    coalesce(sum(CAST(revenue AS DECIMAL(38,2))), 0) AS monetary
+  FROM (SELECT DISTINCT starts FROM used) q JOIN used u ON u.starts <= q.starts GROUP BY q.starts, customer_id
+), aged AS (
+  SELECT *, (epoch_us(max(last_purchase) OVER (PARTITION BY starts) + INTERVAL 1 DAY) - epoch_us(last_purchase))
+    // 86400000000 AS recency FROM known
+), edges AS (
+  SELECT starts, count(*) AS n, quantile_cont(recency, [0.25, 0.5, 0.75]) AS q FROM aged GROUP BY starts
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY starts ORDER BY frequency, customer_id) AS f,
+    row_number() OVER (PARTITION BY starts ORDER BY monetary, customer_id) AS m FROM aged JOIN edges USING (starts)
+), scored AS (
+  SELECT *, CASE WHEN recency <= q[1] THEN 4 WHEN recency <= q[2] THEN 3 WHEN recency <= q[3] THEN 2 ELSE 1 END
+    + CASE WHEN n = 1 THEN 2 ELSE greatest(1, (4 * (f - 1) + n - 2) // (n - 1))
+        + greatest(1, (4 * (m - 1) + n - 2) // (n - 1)) END AS score FROM ranked
+), segments AS (
+  SELECT *, CASE WHEN score >= 10 THEN 'Champions' WHEN score >= 7 THEN 'Loyal Customers'
+    WHEN score >= 5 THEN 'Potential Loyalists' ELSE 'At Risk' END AS to_segment FROM scored
+), moves AS (
+  SELECT *, coalesce(lag(to_segment) OVER (PARTITION BY customer_id ORDER BY starts), 'New') AS from_segment FROM segments
+)
+SELECT CAST(year(starts) AS INTEGER) AS year, CAST(quarter(starts) AS INTEGER) AS quarter, from_segment, to_segment,
+  count(*) AS customers
+FROM moves GROUP BY ALL ORDER BY ALL"""
+
 REPEAT_PURCHASE_INTERVALS = f"""WITH {RFM}, days AS (
   SELECT DISTINCT customer_id, CAST(transaction_date AS DATE) AS day FROM cleaned
   WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
@@ -586,6 +616,7 @@ QUERIES: dict[str, str] = {
     "recency_quartiles": RECENCY_QUARTILES,
     "customer_ranks": CUSTOMER_RANKS,
     "rfm_segments": RFM_SEGMENTS,
+    "segment_migration": SEGMENT_MIGRATION,
     "segment_distribution": SEGMENT_DISTRIBUTION,
     "repeat_purchase_intervals": REPEAT_PURCHASE_INTERVALS,
     "archive_raw": ARCHIVE_RAW,
