@@ -54,14 +54,17 @@ def _typed(df: DataFrame, name: str, spark_type: str) -> Column:
 
 
 def conform_feed(df: DataFrame) -> DataFrame:
-    """Project a feed onto the 16 feed columns by name, in feed-1 order.
+    """A feed with the 16 feed columns first, in feed-1 order, then its own.
 
     Columns are matched by name, so feeds that store them in another order
     line up. A missing column becomes a typed null and a column of another
-    type is cast, which fails on a value that does not convert; extra columns
-    are left out. ``validate_feed_schema`` reports all three cases.
+    type is cast, which fails on a value that does not convert. Extra columns
+    stay, so rows that differ only there are not taken for copies.
+    ``validate_feed_schema`` reports all three cases.
     """
-    return df.select(*[_typed(df, name, t) for name, t in FEED_COLUMNS])
+    known = dict(FEED_COLUMNS)
+    extra = [F.col(f"`{name}`") for name in df.columns if name not in known]
+    return df.select(*[_typed(df, name, t) for name, t in FEED_COLUMNS], *extra)
 
 
 def read_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
