@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from tillroll.operators import quality
 from tillroll.plans import jobs
 
 
@@ -43,3 +44,13 @@ def test_ranks_never_use_a_single_partition_over_customers(spark, tables):
     for block in windows:
         assert "_part" in block
     assert "Scan ExistingRDD" in plan
+
+
+def test_feeds_are_not_read_more_often_than_needed(spark, tables):
+    """One scan per feed; rejected rows take failed and successful payments apart."""
+    def feed_scans(df):
+        places = [line for line in plan_text(df).splitlines() if line.startswith("Location")]
+        return sum("/retail_data" in line for line in places)
+
+    assert feed_scans(jobs.regional_insights(spark, tables)) == 2
+    assert feed_scans(quality.rejected_rows(jobs.combined_rows(spark, tables))) == 4
