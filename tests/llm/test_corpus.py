@@ -246,6 +246,16 @@ def test_secrets_follow_constants():
     assert all(s[0] == "literal" for s in credentials.secrets_in("token=token: abcdef1"))  # patterns do not retry
 
 
+def test_secrets_are_reported_whole():
+    # Made-up credentials with punctuation inside.
+    for text, value in (
+        ('db_password = "Summer2024!xK#9pQz"', "Summer2024!xK#9pQz"), ("dbpassword='Summer2024 is \\'over'", "Summer2024 is \\'over"),
+        ("see config: api_key=Summer2024!xK#9pQz now", "Summer2024!xK#9pQz"), ('{"token": "aaaaaa!b"}', "aaaaaa!b"),
+    ):
+        found = [(k, text[s:e]) for k, s, e, _, _ in credentials.secrets_in(text)]
+        assert [k for k, _ in found] == ["assign", "literal"] and found[1][1] == value
+
+
 def test_packing_keeps_texts_and_avoids_conflicts(spark, prose):
     rows = packing.pack_documents(documents(spark, prose), capacity=700).collect()
     texts: dict = {}

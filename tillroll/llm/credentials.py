@@ -28,6 +28,10 @@ PAIR = re.compile(
     r"""(?<![\w.$-])([A-Za-z_$][\w.$-]*+)["'\]]*+[ \t]*+(?::=|=>|=(?!=)|:(?![:/]))[ \t]*+"""
     r"""(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s"',;()\[\]{}]++))""", re.A
 )
+#: a whole value from its first character: up to the closing quote, or a bare word
+VALUE = re.compile(
+    r"""(?<=")(?:[^"\\\n]|\\.)*+(?=")|(?<=')(?:[^'\\\n]|\\.)*+(?=')|(?<!["'])[^\s"',;()\[\]{}]++"""
+)
 OPERATOR = re.compile(r"[:=]")
 #: how strongly a word in a target's name speaks for a secret
 NAME_WEIGHTS = {
@@ -79,26 +83,36 @@ def assigned_literals(text: str) -> list[tuple[int, int, str, float]]:
 
 
 def secrets_in(text: str) -> list[tuple[str, int, int, str | None, float]]:
-    """(kind, start, end, target name, score) by start, in code points."""
-    found = []
+    """(kind, start, end, target name, score) by start, in code points.
+
+    A fixed pattern may end inside a value; the whole value then follows as a
+    literal of its own."""
+    found, literals = [], {}
     if any(word in (low := text.lower()) for word in SENSITIVE):
-        found += [("assign", *m.span(), None, 1.0) for m in ASSIGNED.finditer(text) if len(m[1]) >= 6]
+        for m in ASSIGNED.finditer(text):
+            if len(m[1]) >= 6:
+                found.append(("assign", *m.span(), None, 1.0))
+                value = VALUE.match(text, m.start(1))
+                quoted = text[m.start(1) - 1] in "\"'"
+                if value and value.end() > m.end() and (quoted or literal_score(value[0]) >= MIN_SCORE):
+                    literals[value.span()] = (re.match(r"\w+", m[0])[0], 1.0)
     del low
     if "AKIA" in text:
         found += [("access", *m.span(), None, 1.0) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span(), None, 1.0) for m in HEX.finditer(text)]
     known = [(s, e) for _, s, e, _, _ in found]
-    for s, e, name, score in assigned_literals(text):
-        if not any(a < e and s < b for a, b in known):
-            found.append(("literal", s, e, name, round(score, 4)))
+    literals |= {(s, e): (name, round(score, 4)) for s, e, name, score in assigned_literals(text)}
+    for (s, e), (name, score) in literals.items():
+        if not any(a <= s and e <= b for a, b in known):
+            found.append(("literal", s, e, name, score))
     order = {"assign": 0, "access": 1, "hex": 2, "literal": 3}
     return sorted(found, key=lambda x: (x[1], order[x[0]]))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id`` and ``secrets``, an array of spans with
-    kind (assign, access, hex; literal for what only the lexer finds), start and
-    end in code points, the target's name and a score.
+    kind (assign, access, hex; literal for values that none of these covers whole),
+    start and end in code points, the target's name and a score.
 
     A null or empty text has no secrets. Rows are judged one by one, so repeated
     rows repeat in the result. Other columns are ignored."""
