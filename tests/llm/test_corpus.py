@@ -189,6 +189,16 @@ def test_edit_distance_and_leaks(spark):
     assert sorted(r["doc_id"] for r in leaks.drop_leaks(documents(spark, texts), items).collect()) == [3, 4, 5]
 
 
+def test_short_items_leak_as_whole_words(spark):
+    items = spark.createDataFrame([(1, "Name the capital!"), (2, "法国的首都是哪里"), (3, "café"), (4, "?!"), (5, "caf")], "item_id long, text string")
+    texts = [(1, "Q: name the  capital."), (2, "rename the capitals"), (3, "请问法国的首都是哪里呢"), (4, "cafés"), (5, "a “café”")]
+    found = leaks.find_leaks(documents(spark, texts), items).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["edits"], r["start"], r["end"]) for r in found) == [
+        (1, 1, 0, 3, 20), (3, 2, 0, 2, 10), (5, 3, 0, 3, 7),
+    ]
+    assert leaks.leak_finder([], 0.05)("any text") == []
+
+
 def test_a_stray_piece_does_not_hide_a_leak():
     rng = random.Random(9)
     words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(40)]

@@ -4,7 +4,8 @@ Items and documents are reduced to lower-case words with single spaces. An item
 of n bytes may differ by k = n / 20 edits. Cut into k + 1 pieces, at least
 one piece must then occur unchanged, so a search for all pieces at once (an
 Aho-Corasick automaton) finds every place worth checking. There, Myers'
-bit-parallel algorithm computes the least edit distance of the whole item.
+bit-parallel algorithm computes the least edit distance of the whole item. Short
+items also occur inside other words, so they count only unchanged and as whole words.
 
 Items are the stated query set: they travel to the executors in blocks of fixed
 size, each of which scans all documents.
@@ -12,6 +13,8 @@ size, each of which scans all documents.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from functools import reduce
 
 import numpy as np
@@ -22,6 +25,8 @@ from tillroll.llm.texts import map_texts
 
 # ASCII letters and digits and all bytes of other characters stay; the rest is space.
 KEPT = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese: words follow each other without spaces
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 BLOCK_CHARS = 8_000_000
 DDL = "doc_id bigint, item_id bigint, edits int, start int, end int"
 
@@ -53,6 +58,13 @@ def places_in(text: str) -> np.ndarray:
     return characters[kept]
 
 
+def word_border(reduced: str, at: int) -> bool:
+    """Whether a word may start or end at ``at`` in a text reduced by ``plain``."""
+    before, after = (x.encode("latin-1").decode("utf-8", "ignore") for x in (reduced[max(0, at - 4):at], reduced[at:at + 4]))
+    sides = before[-1:] + after[:1]
+    return len(sides) < 2 or any(unicodedata.category(c)[0] not in "LMN" or UNSPACED.match(c) for c in sides)
+
+
 def pieces(item: str, edits: int) -> list[tuple[int, str]]:
     """(offset, piece) of ``edits + 1`` pieces of nearly equal length."""
     cuts = [len(item) * i // (edits + 1) for i in range(edits + 2)]
@@ -82,15 +94,18 @@ def best_match(item: str, text: str, most: int) -> tuple[int, int] | None:
     return best if best[0] <= most else None
 
 
-def leak_finder(items: list[tuple[int, str]], error_rate: float):
+def leak_finder(items: list[tuple[int, str]], error_rate: float, min_chars: int = 40):
     """A function from a text to its (item id, edits, start, end) matches; the
-    span is in code points of the text as given."""
+    span is in code points of the text as given. Items under ``min_chars`` match
+    without edits and as whole words only."""
     import ahocorasick
 
+    if not items:  # an empty automaton cannot search
+        return lambda text: []
     automaton = ahocorasick.Automaton()
     budgets, at_piece = [], {}
     for i, (_, item) in enumerate(items):
-        budgets.append(int(len(item) * error_rate))
+        budgets.append(int(len(item) * error_rate) if len(item) >= min_chars else 0)
         for offset, piece in pieces(item, budgets[i]):
             at_piece.setdefault(piece, []).append((i, offset))
     for piece, uses in at_piece.items():
@@ -102,6 +117,10 @@ def leak_finder(items: list[tuple[int, str]], error_rate: float):
         for last, (size, uses) in automaton.iter(reduced):
             for i, offset in uses:
                 item, budget = items[i][1], budgets[i]
+                if len(item) < min_chars:
+                    if i not in found and word_border(reduced, last + 1 - size) and word_border(reduced, last + 1):
+                        found[i] = (0, last + 1)
+                    continue
                 window = (last + 1 - size - offset) // (budget + 1)  # one check serves the next budget + 1 places
                 if (i, window) in checked:
                     continue
@@ -131,26 +150,27 @@ def find_leaks(
     ``edits`` of the best match, and where it starts (exact when no characters were
     added or lost) and ends, in code points.
 
-    Null or empty texts match nothing. Items of fewer than ``min_chars`` reduced
-    characters are left out, as they occur by chance. Items with equal text all
-    match; repeated documents repeat in the result."""
+    Null or empty texts match nothing. Items of fewer than ``min_chars`` UTF-8
+    bytes of reduced text would often match by chance, so they match without edits
+    and as whole words only. Items with equal text all match; repeated documents
+    repeat in the result."""
     spark = docs.sparkSession
     queries = items.select(F.col(item_id_col).cast("long"), F.col(item_text_col).cast("string")).where(
-        F.length(item_text_col) >= min_chars
+        F.col(item_text_col).isNotNull()
     )
 
     def scan(block: list[tuple[int, str]]) -> DataFrame:
         sent = spark.sparkContext.broadcast(block)  # at most BLOCK_CHARS characters and one item
 
         def start():
-            find = leak_finder(sent.value, error_rate)
+            find = leak_finder(sent.value, error_rate, min_chars)
             return lambda key, text: [(key, *match) for match in find(text)]
 
         return map_texts(docs, start, DDL, id_col, text_col)
 
     scans, block, size = [], [], 0
     for item_id, text in queries.toLocalIterator():
-        if len(reduced := plain(text)) >= min_chars:
+        if reduced := plain(text):
             block.append((item_id, reduced))
             size += len(reduced)
         if size >= BLOCK_CHARS:
