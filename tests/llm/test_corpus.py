@@ -162,6 +162,17 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     assert hits >= 0.9 * 150
 
 
+def test_neighbours_fill_up_from_far_vectors(spark):
+    rng = np.random.default_rng(5)
+    cluster = rng.normal(size=24)
+    rows = [(i, (cluster + 0.001 * rng.normal(size=24)).tolist()) for i in range(1, 40)]  # all far from the query
+    rows += [(0, (-cluster).tolist()), (100, [1.0, 0.0]), (101, [-1.0, 0.1]), (102, [0.0, -1.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(frame, frame.where("vec_id IN (0, 100)"), k=5).collect()
+    assert sorted(r["rank"] for r in found if r["query_id"] == 0) == [1, 2, 3, 4, 5]
+    assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == 100] == [102, 101]
+
+
 def test_edit_distance_and_leaks(spark):
     def nearest(item, text):
         row = [0] * (len(text) + 1)

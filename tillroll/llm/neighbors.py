@@ -10,6 +10,8 @@ by their exact cosine.
 Queries go to the vectors in blocks of fixed size, and each task of the vector
 table answers a whole block from its own buckets, so no bucket is ever gathered
 in one place, however many vectors it holds. Tasks return only their best few.
+Where the visited buckets of a block hold too few, the nearest other vectors of the
+block fill up.
 """
 
 from __future__ import annotations
@@ -79,7 +81,8 @@ def block_answers(
     query_ids: np.ndarray, queries: np.ndarray, probed: list[np.ndarray], tables: Tables,
     ids: np.ndarray, vectors: np.ndarray, k: int,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``k`` best candidates of every query within one block of vectors."""
+    """The ``k`` best candidates of every query within one block of vectors, filled
+    up with others when the visited buckets hold fewer."""
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
     # Copies of a vector count once; of their ids the smallest k + 1 can matter.
@@ -104,15 +107,16 @@ def block_answers(
             row, column = np.nonzero(buckets[place] == wanted)
             visited[row, place[row, column]] = True
             candidate |= visited[:, bucket]
-        near = np.where(candidate, query_units[now] @ units.T, -2.0)
+        near = query_units[now] @ units.T
+        near[~candidate] -= 4  # after all candidates, nearest first
         keep = min(k + 8, len(units))
         best = np.argpartition(-near, keep - 1, axis=1)[:, :keep]
         for i, row in enumerate(best):
-            row = row[near[i, row] > -2]
-            if not len(row):
-                continue
-            mine = np.concatenate([members[starts[g]:min(starts[g + 1], starts[g] + k + 1)] for g in row])
-            mine = mine[ids[mine] != query_ids[at + i]]
+            for chosen in (row[near[i, row] > -2], row, range(len(units))):
+                mine = np.concatenate([members[:0], *(members[starts[g]:min(starts[g + 1], starts[g] + k + 1)] for g in chosen)])
+                mine = mine[ids[mine] != query_ids[at + i]]
+                if len(mine) >= k:
+                    break
             score = cosine(np.broadcast_to(queries[at + i], (len(mine), queries.shape[1])), vectors[mine])
             top = np.lexsort((ids[mine], -score))[:k]
             out[0].append(np.full(len(top), query_ids[at + i]))
@@ -127,7 +131,8 @@ def nearest_vectors(
 ) -> DataFrame:
     """For each query its ``k`` nearest vectors found: ``query_id``, ``rank``
     (from 1), ``vec_id`` and ``score``, the cosine in double precision. Ties go to
-    the smaller id, and a query never finds its own id.
+    the smaller id, and a query never finds its own id. It gets fewer than ``k``
+    only when there are no more vectors to compare.
 
     Vectors and queries without direction (null, zero, or with a null or
     non-finite number) take no part; only vectors of equal dimension compare. An
