@@ -86,6 +86,17 @@ def test_similar_groups_equal_all_pairs(spark, prose, words, percent, monkeypatc
     assert {r["doc_id"] for r in kept.collect()} == set(wanted.values())
 
 
+def test_small_similar_sets_share_a_key():
+    # 30 shingles and 7 more: of 32 equal ranges of hashes, none holds two of the 30 without one of the 7.
+    rng = np.random.default_rng(2)
+    for _ in range(20):
+        part = rng.permutation(32).astype(np.uint64)
+        places = np.concatenate([part[:7], part[:7], part[7:23], part[:7]])
+        shingles = places << np.uint64(59) | rng.integers(0, 2**59, 37, np.uint64)
+        small, large = (similar.partition_keys(np.sort(s), 80) for s in (shingles[:30], shingles))
+        assert len(np.intersect1d(small, large))
+
+
 def test_repeats_equal_a_scan_of_all_strings(spark, prose, monkeypatch):
     monkeypatch.setattr(repeats, "SORTED_AT_ONCE", 500)
     rows = {r["doc_id"]: r for r in repeats.remove_repeats(documents(spark, prose)).collect()}

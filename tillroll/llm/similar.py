@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
-from math import exp
+from math import ceil, exp
 
 import numpy as np
 import pyarrow as pa
@@ -48,21 +48,27 @@ def size_classes(percent: int, largest: int) -> tuple[int, ...]:
 
 
 @lru_cache(maxsize=None)
-def class_parts(percent: int, most: int) -> tuple[int, int]:
-    """(parts, least shingles a part needs) for sets of ``most`` shingles at most
-    and their larger partners.
+def class_parts(percent: int, fewest: int, most: int) -> tuple[int, int, int]:
+    """(parts, least shingles a part needs, dealings) for sets of ``fewest`` to
+    ``most`` shingles and their larger partners.
 
     Such sets differ in ``d`` shingles at most. With d + 1 parts one is equal for
     certain. For large sets fewer parts do: chance leaves 24 of them equal on
     average even at the threshold, and none with a probability below 1e-9. Where
-    d + 1 parts would hold under 8 shingles each, that rule also applies."""
+    d + 1 parts would hold under 8 shingles each, that rule also applies.
+
+    Parts with fewer than 2 shingles say too little to count. Small sets have many
+    of those, so they are dealt several times over, until 13 parts that count are
+    equal on average at the threshold."""
     differ = most * (100 - percent) // percent
     parts = 24
     while parts * exp(-differ / parts) < 24:
         parts += 1
     if differ + 1 <= parts and (percent >= 88 or differ < 8):
-        return differ + 1, 0
-    return parts, 2
+        return differ + 1, 0, 1
+    common, apart = (2 * fewest * x / (100 + percent) / parts for x in (percent, 100 - percent))
+    equal = parts * exp(-apart) * (1 - (1 + common) * exp(-common))
+    return parts, 2, ceil(13 / equal)
 
 
 def partition_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
@@ -77,13 +83,15 @@ def partition_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         if tag < 0:
             continue
         most = (first[tag + 1] if tag + 1 < len(first) else first[tag] * 100 // percent + 1) - 1
-        parts, least = class_parts(percent, most)
+        parts, least, dealings = class_parts(percent, first[tag], most)
         borders = (np.arange(1, parts, dtype=object) * 2**64 // parts).astype(np.uint64)
-        cuts = np.concatenate([[0], np.searchsorted(shingles, borders), [n]])
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles + np.uint64(1)), dtype=np.uint64)])
-        content = sums[cuts[1:]] - sums[cuts[:-1]]
-        keys = mix(content + mix(np.arange(parts, dtype=np.uint64) + np.uint64((tag + 1) << 32)))
-        out.append(keys[np.diff(cuts) >= least])
+        for dealing in range(dealings):
+            dealt = np.sort(mix(shingles ^ mix(np.full(1, dealing, np.uint64)))) if dealing else shingles
+            cuts = np.concatenate([[0], np.searchsorted(dealt, borders), [n]])
+            sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(dealt + np.uint64(1)), dtype=np.uint64)])
+            content = sums[cuts[1:]] - sums[cuts[:-1]]
+            keys = mix(content + mix(np.arange(parts, dtype=np.uint64) + np.uint64((dealing << 16 | tag + 1) << 32)))
+            out.append(keys[np.diff(cuts) >= least])
     return np.concatenate(out)
 
 
