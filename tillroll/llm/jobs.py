@@ -8,6 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.bpe import decode_tokens, encode_texts
 from tillroll.llm.chat import format_conversations, read_back
 from tillroll.llm.credentials import find_secrets
 from tillroll.llm.leaks import find_leaks
@@ -16,6 +17,7 @@ from tillroll.llm.packing import pack_documents
 from tillroll.llm.personal import find_personal_data
 from tillroll.llm.quality import score_quality
 from tillroll.llm.repeats import remove_repeats
+from tillroll.llm.runs import find_runs
 from tillroll.llm.sharding import assign_shards
 from tillroll.llm.similar import similar_groups
 
@@ -101,3 +103,30 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word sequences."""
     return similar_groups(read_table(spark, tables_dir, "documents"), words=3, percent=90)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs per document: their number, the longest one, and digests of all
+    runs and of the text without repetitions."""
+    found = find_runs(docs)
+    best = F.sort_array(F.transform("runs", lambda r: F.struct(
+        -r["length"], r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length"))))
+    longest = F.try_element_at(best, F.lit(1))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def token_digests(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Every document as byte-level BPE tokens and decoded again. Without a path, the
+    multilingual ranks in the folder TOKENIZER_DIR are used."""
+    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    decoded = decode_tokens(encode_texts(read_table(spark, tables_dir, "documents"), path), path)
+    return decoded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
