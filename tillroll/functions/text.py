@@ -20,6 +20,7 @@ WHITESPACE = (
 # A maximal run of letters of any script, or a maximal run of anything else.
 _RUNS = r"(\p{L}+|\P{L}+)"
 _STARTS_WITH_LETTER = r"^\p{L}"
+_NOT_A_LETTER = r"\P{L}"
 
 
 def strip_whitespace(c: Column) -> Column:
@@ -61,16 +62,21 @@ def title_case(c: Column) -> Column:
 
 def _title_case_by_runs(c: Column) -> Column:
     runs = F.regexp_extract_all(c, F.lit(_RUNS), 1)
+
+    def first_letter(w: Column) -> Column:
+        # The upper case of one letter may be several; only the first stays upper. One that
+        # needs a separate accent would split the word, so such a letter stays as it is.
+        letter = w.substr(1, 1)
+        upper = F.upper(letter)
+        cased = F.concat(upper.substr(1, 1), F.lower(upper.substr(2, 2147483647)))
+        return F.when(upper.rlike(_NOT_A_LETTER), letter).otherwise(cased)
+
     cased = F.transform(
         runs,
         lambda w: F.when(
             w.rlike(_STARTS_WITH_LETTER),
-            # The upper case of one letter may be several; only the first stays upper.
-            F.concat(
-                F.upper(w.substr(1, 1)).substr(1, 1),
-                F.lower(F.upper(w.substr(1, 1)).substr(2, 2147483647)),
-                F.lower(w.substr(2, 2147483647)),
-            ),
+            # The dotted capital I becomes a plain i, without a separate dot.
+            F.concat(first_letter(w), F.lower(F.translate(w.substr(2, 2147483647), "\u0130", "i"))),
         ).otherwise(w),
     )
     return F.array_join(cased, "")

@@ -7,7 +7,7 @@ profile moves data beyond a one-row aggregate and a small grouped shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,13 +96,20 @@ def distinct_values(df: DataFrame, col: str, stage: str) -> DataFrame:
     return df.select(F.lit(stage).alias("stage"), F.col(col)).distinct()
 
 
-def sign_counts(df: DataFrame, col: str = "quantity", by: str = "source") -> DataFrame:
-    """Negative and zero values per ``by`` group; nulls count in neither."""
-    return (
-        df.groupBy(by)
-        .agg(F.count_if(F.col(col) < 0).alias("negative"), F.count_if(F.col(col) == 0).alias("zero"))
-        .orderBy(by)
-    )
+def for_each(report: DataFrame, names: Sequence[str], by: str = "source") -> DataFrame:
+    """``report`` with a row of zeros for every name that has none, such as an empty feed."""
+    if not names:
+        return report
+    listed = report.sparkSession.range(1).select(F.explode(F.array(*[F.lit(n) for n in names])).alias(by))
+    missing = listed.join(report.select(by), by, "left_anti")
+    return report.unionByName(missing, allowMissingColumns=True).na.fill(0)
+
+
+def sign_counts(df: DataFrame, col: str = "quantity", by: str = "source", names: Sequence[str] = ()) -> DataFrame:
+    """Negative and zero values per ``by`` group; nulls count in neither. Groups in
+    ``names`` have their row even without data."""
+    counts = df.groupBy(by).agg(F.count_if(F.col(col) < 0).alias("negative"), F.count_if(F.col(col) == 0).alias("zero"))
+    return for_each(counts, names, by).orderBy(by)
 
 
 def value_counts(df: DataFrame, col: str, by: str = "source") -> DataFrame:
@@ -136,8 +143,8 @@ def repeated_ids(df: DataFrame, col: str = "transaction_id", by: str = "source")
     )
 
 
-def quality_summary(combined: DataFrame) -> DataFrame:
-    """One row per feed: rows, missing prices, negative and zero quantities,
+def quality_summary(combined: DataFrame, names: Sequence[str] = ()) -> DataFrame:
+    """One row per feed, also for empty ones in ``names``: rows, missing prices, negative and zero quantities,
     distinct raw category spellings, unparseable dates, repeated ids and rows
     carrying personal data."""
     date = F.col("transaction_date")
@@ -152,7 +159,7 @@ def quality_summary(combined: DataFrame) -> DataFrame:
         F.count("phone").alias("with_phone"),
     )
     repeated = repeated_ids(combined).groupBy("source").agg(F.count(F.lit(1)).alias("repeated_ids"))
-    return (
+    return for_each(
         per_feed.join(repeated, "source", "left")
         .select(
             "source",
@@ -165,9 +172,9 @@ def quality_summary(combined: DataFrame) -> DataFrame:
             F.coalesce(F.col("repeated_ids"), F.lit(0).cast("bigint")).alias("repeated_ids"),
             "with_email",
             "with_phone",
-        )
-        .orderBy("source")
-    )
+        ),
+        names,
+    ).orderBy("source")
 
 
 def category_variant_counts(combined: DataFrame, mapping: Mapping[str, str] = CATEGORY_ALIASES) -> DataFrame:

@@ -54,7 +54,7 @@ def with_share(report: DataFrame, value_col: str = "revenue", partition_by: tupl
     """Add share_pct = 100 * value / total of the report rows (per
     ``partition_by`` group), rounded half-to-even to 1 decimal; null when the
     total is 0. Meant for aggregated reports, which have few rows."""
-    total = F.sum(F.col(value_col)).over(Window.partitionBy(*partition_by))
+    total = F.sum(F.col(value_col).cast(MONEY_DECIMAL)).over(Window.partitionBy(*partition_by)).cast("double")
     return report.withColumn("share_pct", percent_share(F.col(value_col), total, 1))
 
 
@@ -81,7 +81,8 @@ def approx_core_kpis(df: DataFrame, lg_entries: int = 16) -> DataFrame:
     sketches of 2^lg_entries entries: exact up to about that many different values,
     then within 2%. One pass and one plan at any size."""
     def sketch(c: str) -> Column:
-        return F.theta_sketch_estimate(F.theta_sketch_agg(F.col(c), lg_entries))
+        # Sketches skip empty texts, so every value gets a character in front.
+        return F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), F.col(c).cast("string")), lg_entries))
 
     revenue_total = F.sum(F.col("revenue").cast(MONEY_DECIMAL))
     return df.agg(

@@ -59,9 +59,10 @@ def rfm_metrics(cleaned: DataFrame) -> DataFrame:
     """Per non-null customer: last purchase, recency in whole days before the
     snapshot (full 24-hour periods), frequency and monetary value.
 
-    The snapshot is a scalar subquery over the per-customer aggregate, so the
-    fact rows are aggregated once."""
-    activity = customer_activity(cleaned)
+    The snapshot comes from the per-customer aggregate, which is checkpointed, so
+    the fact rows are read and aggregated once."""
+    ensure_checkpoint_dir(cleaned.sparkSession)
+    activity = customer_activity(cleaned).checkpoint()
     snap = snapshot_from_activity(activity).scalar()
     recency = F.timestamp_diff("DAY", F.col("last_purchase"), snap)
     return (

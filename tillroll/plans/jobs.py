@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import nan_to_null
 from tillroll.operators import cleaning as C
+from tillroll.operators import customers as U
 from tillroll.operators import deliveries as D
 from tillroll.operators import prices as P
 from tillroll.operators import quality as Q
 from tillroll.operators import reports as R
 from tillroll.operators import segments as S
+from tillroll.operators import trends as T
+from tillroll.operators.spelling import misspelt_values as misspelt
 from tillroll.locations import ensure_checkpoint_dir, fits_broadcast, input_tag, output_path
 from tillroll.sinks import archive_files, publish, write_csv, write_table
 from tillroll.sources import FEED_COLUMNS, read_feeds, read_products, read_sheet, read_sheets, read_workbook_files
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import FEED_NAMES, read_table
 
 # Column order of the cleaned transaction table.
 CLEANED_COLUMNS = (
@@ -202,7 +205,7 @@ def category_variant_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.quality_summary(combined_rows(spark, tables_dir))
+    return Q.quality_summary(combined_rows(spark, tables_dir), FEED_NAMES)
 
 
 def run_summary_of(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
@@ -234,7 +237,7 @@ def feed_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     widths = {name: len(df.columns) for name, df in feeds.items()}
     width = F.create_map(*[F.lit(x) for kv in widths.items() for x in kv])
     per_feed = combined.groupBy(F.col("source").alias("dataset")).agg(F.count(F.lit(1)).alias("rows"))
-    per_feed = per_feed.select("dataset", "rows", F.element_at(width, F.col("dataset")).alias("columns"))
+    per_feed = Q.for_each(per_feed, list(feeds), "dataset").select("dataset", "rows", F.element_at(width, F.col("dataset")).alias("columns"))
     total = per_feed.agg(F.sum("rows").alias("rows")).select(
         F.lit("combined").alias("dataset"), "rows", F.lit(len(combined.columns)).alias("columns")
     )
@@ -275,7 +278,7 @@ def distinct_product_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quantity_sign_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.sign_counts(combined_rows(spark, tables_dir))
+    return Q.sign_counts(combined_rows(spark, tables_dir), names=FEED_NAMES)
 
 
 def payment_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -458,6 +461,32 @@ def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.segment_migration(cleaned_rows(spark, tables_dir))
 
 
+# Trends and customers over time.
+
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return U.customer_history(cleaned_rows(spark, tables_dir))
+
+
+def repurchase_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return U.repurchase_curve(cleaned_rows(spark, tables_dir))
+
+
+def revenue_change_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.revenue_change_causes(cleaned_rows(spark, tables_dir))
+
+
+def revenue_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.revenue_anomalies(cleaned_rows(spark, tables_dir))
+
+
+def price_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.price_response(cleaned_rows(spark, tables_dir))
+
+
+def misspelt_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return misspelt(cleaned_rows(spark, tables_dir))
+
+
 # Publishing.
 
 def report_tables(cleaned: DataFrame) -> dict[str, DataFrame]:
@@ -487,7 +516,7 @@ def export_reports(spark: SparkSession, tables_dir: str, output_dir: str | None
     row per report with its header and rows written."""
     base = output_dir or output_path(spark, input_tag(tables_dir), "export")
     # Cleaned once and read back: the reports scan it several times.
-    staged = f"{base.rstrip('/')}/cleaned_retail_data"
+    staged = f"{base.rstrip('/')}/report_source"
     write_table(cleaned_rows(spark, tables_dir), staged, "parquet")
     results = []
     for name, report in report_tables(spark.read.parquet(staged)).items():

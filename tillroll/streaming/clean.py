@@ -15,7 +15,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillroll.operators.cleaning import combine_sources, keep_successful, repair_and_enrich
@@ -37,6 +37,18 @@ def row_digest(df: DataFrame) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
 
 
+def start_with_disk_state(writer: DataStreamWriter, path: str | None = None) -> StreamingQuery:
+    """Start a query whose state lies on disk: digests of all rows seen outgrow
+    memory. A query keeps the settings it starts with."""
+    spark = SparkSession.active()
+    before = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB)
+    try:
+        return writer.start(path)
+    finally:
+        spark.conf.set(STATE_STORE_CONF, before)
+
+
 def clean_stream(feeds: Mapping[str, DataFrame], lookup: DataFrame, broadcast_lookup: bool, columns: list[str]) -> DataFrame:
     """Streaming cleaned rows from streaming feeds and a static price lookup."""
     successful = keep_successful(combine_sources(feeds))
@@ -68,10 +80,4 @@ def start_clean_stream(
     cleaned = clean_stream(feeds, lookup, broadcast_lookup, columns)
     writer = cleaned.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    # A query keeps the settings it starts with. Digests of all rows seen belong on disk, not in memory.
-    before = spark.conf.get(STATE_STORE_CONF)
-    spark.conf.set(STATE_STORE_CONF, ROCKSDB)
-    try:
-        return writer.start(sink_path)
-    finally:
-        spark.conf.set(STATE_STORE_CONF, before)
+    return start_with_disk_state(writer, sink_path)
