@@ -552,6 +552,64 @@ SELECT m.year, m.month, m.report_month, count(*) FILTER (a.report_month = m.repo
 FROM months m JOIN arrived a ON a.year = m.year AND a.month = m.month AND a.report_month <= m.report_month
 GROUP BY m.year, m.month, m.report_month ORDER BY m.year, m.month, m.report_month"""
 
+MONTHLY_REVENUE_OF_DELIVERIES = MONTHLY_REVENUE.replace(CLEANED, DELIVERED)
+KPIS_AFTER_EACH_BATCH = f"""WITH {DELIVERED}, batches AS (SELECT DISTINCT batch_time FROM retail_deliveries)
+SELECT b.batch_time, {MONEY_SUM} AS total_revenue, count(DISTINCT transaction_id) AS transactions,
+  count(DISTINCT customer_id) AS customers,
+  CAST(sum(CAST(revenue AS DECIMAL(38,2))) AS DOUBLE) / count(revenue) AS avg_order_value, avg(discount) AS avg_discount,
+  CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units_sold
+FROM batches b LEFT JOIN cleaned c ON c.batch_time <= b.batch_time GROUP BY b.batch_time ORDER BY b.batch_time"""
+
+CUSTOMER_HISTORY = f"""WITH {CLEANED}, details AS (
+  SELECT customer_id, CAST(transaction_date AS DATE) AS day, unnest(['city', 'email', 'phone']) AS attribute,
+    unnest([city, email_masked, phone_masked]) AS value
+  FROM cleaned WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
+), daily AS (
+  SELECT customer_id, attribute, day, value
+  FROM (SELECT customer_id, attribute, day, value, count(*) AS n FROM details WHERE value IS NOT NULL GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY customer_id, attribute, day ORDER BY n DESC, value) = 1
+), starts AS (
+  SELECT * FROM daily
+  QUALIFY value IS DISTINCT FROM lag(value) OVER (PARTITION BY customer_id, attribute ORDER BY day)
+)
+SELECT customer_id, attribute, value, day AS valid_from,
+  lead(day) OVER (PARTITION BY customer_id, attribute ORDER BY day) - 1 AS valid_to
+FROM starts"""
+
+REPURCHASE_CURVE = f"""WITH {CLEANED}, days AS (
+  SELECT DISTINCT customer_id, CAST(transaction_date AS DATE) AS day
+  FROM cleaned WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
+), waits AS (
+  SELECT list_sort(list(day)) AS on_days, on_days[2] IS NOT NULL AS ended,
+    coalesce(on_days[2], (SELECT max(day) FROM days)) - on_days[1] AS length
+  FROM days GROUP BY customer_id
+), curve AS (
+  SELECT length, (SELECT count(*) FROM waits l WHERE l.length >= w.length) AS waiting, count(*) AS bought
+  FROM waits w WHERE ended GROUP BY length
+)
+SELECT CAST(length AS INTEGER) AS days, waiting, bought,
+  1 - (SELECT product(1 - e.bought / e.waiting) FROM curve e WHERE e.length <= c.length) AS share
+FROM curve c ORDER BY days"""
+
+REVENUE_ANOMALIES = f"""WITH {CLEANED}, used AS (
+  SELECT category, CAST(transaction_date AS DATE) AS day, revenue
+  FROM cleaned WHERE category IS NOT NULL AND transaction_date IS NOT NULL
+), grid AS (
+  SELECT category, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day, first_day
+  FROM (SELECT DISTINCT category FROM used), (SELECT min(day) AS first_day, max(day) AS last_day FROM used)
+), series AS (
+  SELECT category, day, first_day, coalesce(sum(CAST(revenue AS DECIMAL(38,2))) * 100, 0)::BIGINT AS cents
+  FROM grid LEFT JOIN used USING (category, day) GROUP BY ALL
+), past AS (
+  SELECT s.category, s.day, s.cents, median(p.cents) AS expected, list(p.cents) AS cents_before
+  FROM series s JOIN series p ON p.category = s.category AND p.day < s.day AND p.day >= s.day - 84 AND (s.day - p.day) % 7 = 0
+  WHERE s.day - 84 >= s.first_day GROUP BY ALL
+), judged AS (
+  SELECT *, list_median(list_transform(cents_before, lambda c: abs(c - expected))) AS spread FROM past
+)
+SELECT category, day, cents / 100 AS revenue, expected / 100 AS expected, spread / 100 AS spread
+FROM judged WHERE spread > 0 AND abs(cents - expected) > 5 * spread"""
+
 # Statements by query name.
 QUERIES: dict[str, str] = {
     "combine_sources": COMBINE_SOURCES,
@@ -611,6 +669,11 @@ QUERIES: dict[str, str] = {
     "clean_deliveries": CLEAN_DELIVERIES,
     "late_arrivals": LATE_ARRIVALS,
     "restated_monthly_revenue": RESTATED_MONTHLY_REVENUE,
+    "monthly_revenue_stream": MONTHLY_REVENUE_OF_DELIVERIES,
+    "kpi_refresh": KPIS_AFTER_EACH_BATCH,
+    "customer_history": CUSTOMER_HISTORY,
+    "repurchase_curve": REPURCHASE_CURVE,
+    "revenue_anomalies": REVENUE_ANOMALIES,
     "snapshot_date": SNAPSHOT_DATE,
     "rfm_metrics": RFM_METRICS,
     "recency_quartiles": RECENCY_QUARTILES,
