@@ -34,30 +34,31 @@ REMEMBERED, MERGED_AT_ONCE, HELD = 400_000, 200_000, 4_000_000
 ENCODED = "doc_id bigint, token_ids array<int>"
 DECODED = "doc_id bigint, token_ids array<int>, decoded binary"
 
+# Positions rise over all words and no pair spans two words, so one order serves every word.
 MERGE = """
 WITH RECURSIVE parts AS (
     SELECT word, 0 AS round, pos, token FROM bytes
     UNION ALL
     SELECT word, round + 1, pos, CASE WHEN contracted THEN merged ELSE token END
     FROM (
-        SELECT *, coalesce(lag(contracted) OVER in_word, false) AS swallowed
-        FROM (
-            SELECT *, best IS NOT NULL AND candidate AND CASE
-                WHEN alone THEN pos = min(pos) FILTER (WHERE candidate) OVER (PARTITION BY word)
-                ELSE (nth - coalesce(max(nth) FILTER (WHERE NOT candidate) OVER so_far, 0)) % 2 = 1
-            END AS contracted
+        WITH pairs AS MATERIALIZED (
+            SELECT p.*, m.merged, m.alone, (m.merged::BIGINT << 32) + pos AS pair
             FROM (
-                SELECT *, coalesce(merged = best, false) AS candidate
-                FROM (
-                    SELECT p.*, m.merged, m.alone, min(m.merged) OVER (PARTITION BY p.word) AS best
-                    FROM (
-                        SELECT *, lead(token) OVER in_word AS following, row_number() OVER in_word AS nth
-                        FROM parts WINDOW in_word AS (PARTITION BY word ORDER BY pos)
-                    ) p LEFT JOIN merges m ON m.lhs = p.token AND m.rhs = p.following
-                )
-            ) WINDOW so_far AS (PARTITION BY word ORDER BY pos ROWS UNBOUNDED PRECEDING)
-        ) WINDOW in_word AS (PARTITION BY word ORDER BY pos)
-    ) WHERE best IS NOT NULL AND NOT swallowed
+                SELECT *, CASE WHEN lead(word) OVER in_order = word THEN lead(token) OVER in_order END AS following
+                FROM parts WINDOW in_order AS (ORDER BY pos)
+            ) p LEFT JOIN merges m ON m.lhs = p.token AND m.rhs = p.following
+        ), best AS (
+            SELECT word, min(pair) AS best FROM pairs GROUP BY word HAVING min(pair) IS NOT NULL
+        ), chosen AS (
+            SELECT *, coalesce(merged = best >> 32, false) AND CASE
+                WHEN alone THEN pair = best
+                ELSE (nth - coalesce(max(CASE WHEN merged = best >> 32 THEN NULL ELSE nth END) OVER so_far, 0)) % 2 = 1
+            END AS contracted
+            FROM (SELECT *, row_number() OVER (ORDER BY pos) AS nth FROM pairs JOIN best USING (word))
+            WINDOW so_far AS (ORDER BY pos ROWS UNBOUNDED PRECEDING)
+        )
+        SELECT *, coalesce(lag(contracted) OVER (ORDER BY pos), false) AS swallowed FROM chosen
+    ) WHERE NOT swallowed
 )
 SELECT word, list(token ORDER BY pos) AS tokens
 FROM parts SEMI JOIN (SELECT word, max(round) AS round FROM parts GROUP BY word) USING (word, round)
