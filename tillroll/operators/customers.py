@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions import strip_whitespace
 from tillroll.locations import ensure_checkpoint_dir
+from tillroll.operators.links import connected_components, join_dealt
 
 #: the details followed over time, by their column in the cleaned table
 DETAILS = {"city": "city", "email": "email_masked", "phone": "phone_masked"}
@@ -57,3 +59,27 @@ def repurchase_curve(cleaned: DataFrame) -> DataFrame:
     left = F.lit(1.0) - F.col("bought") / F.col("waiting")
     returned = waits.withColumn("waiting", F.sum("waits").over(at_least)).where("bought > 0")
     return returned.select("days", "waiting", "bought", (1 - F.product(left).over(so_far)).alias("share")).orderBy("days")
+
+
+def customer_identities(rows: DataFrame) -> DataFrame:
+    """The person behind every customer account: accounts that share an email or a phone
+    belong together, also through others. ``person_id`` is the person's smallest
+    customer id and ``accounts`` their number of accounts.
+
+    Case and outer white space do not matter, nor does the ``.0`` of a phone stored as
+    a number. Missing contacts link nobody. Only digests of contacts are stored."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    email = F.lower(strip_whitespace(F.col("email")))
+    phone = F.regexp_replace(strip_whitespace(F.col("phone")), r"\.0\z", "")
+    digests = [F.when(c != "", F.unhex(F.sha2(F.concat(F.lit(kind), c), 256))) for kind, c in (("email:", email), ("phone:", phone))]
+    known = rows.where(F.col("customer_id").isNotNull())
+    used = known.select("customer_id", F.explode(F.array(*digests)).alias("contact")).distinct().checkpoint()
+
+    contacts = used.where(F.col("contact").isNotNull())
+    shared = contacts.groupBy("contact").agg(F.min("customer_id").alias("a"), F.max("customer_id").alias("last")).where("a < last")
+    links = join_dealt(contacts, shared.drop("last"), "contact").where("customer_id > a").select("a", F.col("customer_id").alias("b"))
+    people = connected_components(links).toDF("customer_id", "person_id").checkpoint()
+    sizes = people.groupBy("person_id").agg(F.count(F.lit(1)).alias("accounts"))
+    return used.select("customer_id").distinct().join(join_dealt(people, sizes, "person_id"), "customer_id", "left").select(
+        "customer_id", F.coalesce("person_id", "customer_id").alias("person_id"), F.coalesce("accounts", F.lit(1)).alias("accounts")
+    )

@@ -22,6 +22,7 @@ from tillroll.operators import quality as Q
 from tillroll.operators import reports as R
 from tillroll.operators import segments as S
 from tillroll.operators import trends as T
+from tillroll.operators.reconciliation import feed_reconciliation as reconciled
 from tillroll.operators.spelling import misspelt_values as misspelt
 from tillroll.locations import ensure_checkpoint_dir, fits_broadcast, input_tag, output_path
 from tillroll.sinks import archive_files, publish, write_csv, write_table
@@ -467,6 +468,14 @@ def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.customer_history(cleaned_rows(spark, tables_dir))
 
 
+def customer_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return U.customer_identities(combined_rows(spark, tables_dir))
+
+
+def feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconciled(cleaned_rows(spark, tables_dir), *FEED_NAMES)
+
+
 def repurchase_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.repurchase_curve(cleaned_rows(spark, tables_dir))
 
