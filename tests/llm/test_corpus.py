@@ -10,11 +10,12 @@ import zlib
 import numpy as np
 import pytest
 
-from tillroll.llm import credentials, graph, leaks, packing, personal, repeats, similar
+from tillroll.llm import credentials, leaks, packing, personal, repeats, similar
 from tillroll.llm.chat import escape, format_conversations, read_back, unescape
 from tillroll.llm.neighbors import nearest_vectors
 from tillroll.llm.quality import isotonic, score_quality
 from tillroll.llm.sharding import assign_shards
+from tillroll.operators import links as graph
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -86,6 +87,30 @@ def test_similar_groups_equal_all_pairs(spark, prose, words, percent, monkeypatc
     assert {r["doc_id"] for r in kept.collect()} == set(wanted.values())
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_rare_shingle(percent):
+    rng = np.random.default_rng(3)
+    counts = rng.integers(0, 3, similar.COUNTERS)
+    for n in [*range(1, 60), 127, 128, 160]:
+        both = -(-n * percent // 100)  # as few in common as the larger set allows
+        for other in {both, n}:
+            common = both if other == both else -(-2 * n * percent // (100 + percent))
+            pool = np.unique(rng.integers(0, 2**63, 3 * n + 3, np.uint64))
+            mixed = rng.permutation(pool)
+            a, b = mixed[:n], np.concatenate([mixed[:common], mixed[n:n + other - common]])
+            assert 100 * common >= percent * (n + other - common)
+            assert np.intersect1d(*(similar.rarest(np.sort(s), percent, counts) for s in (a, b))).size
+
+
+def test_a_common_line_does_not_bring_short_documents_together(spark):
+    rng = random.Random(10)
+    line = " ".join(f"common{i}" for i in range(14))
+    texts = [(i, " ".join(f"w{rng.randrange(10**6)}" for _ in range(25)) + " " + line) for i in range(2000)]
+    raw = documents(spark, texts).selectExpr("doc_id", "CAST(text AS binary) AS raw")
+    keys = similar.signatures(raw, 5, 80).selectExpr("doc_id", "explode(keys) AS key").groupBy("key").count()
+    assert keys.agg({"count": "max"}).first()[0] <= 20
+
+
 def test_small_similar_sets_share_a_key():
     # 30 shingles and 7 more: of 32 equal ranges of hashes, none holds two of the 30 without one of the 7.
     rng = np.random.default_rng(2)

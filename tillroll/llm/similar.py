@@ -1,9 +1,15 @@
 """Groups of documents whose word sequences overlap (Jaccard similarity).
 
 A document is its set of hashed shingles. Documents that can reach the threshold
-meet by partition keys: similar sets differ in few shingles, so when shingles are
-dealt by hash into more parts than that, some part is equal in both. Documents
-that share keys form blocks.
+meet by keys, and those that share keys form blocks:
+
+* Small sets use their rarest shingles. Two similar sets share so many that some
+  of the rarest ones of each must be among them, in any order that all documents
+  keep to. A line that many documents share comes last in that order, so it does
+  not bring them together.
+* Large sets use partition keys. They differ in few shingles, so when shingles are
+  dealt by hash into more parts than that, some part is equal in both. A part of a
+  large set says more than one shingle, and there are fewer parts than rare shingles.
 
 Within a block a signature tree joins the sets. Nodes hold the OR of their sets'
 bitmaps and the range of their sizes. Pairs of nodes are visited from the top and
@@ -26,13 +32,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.graph import connected_components
 from tillroll.llm.shingles import mix, shingle_sets
 from tillroll.llm.texts import arrow_schema, record_batch
+from tillroll.operators.links import connected_components
 
 LEAF = 16
 FANOUT = 8
 CHUNK_WEIGHT = 1_500_000
+#: sets of up to this many shingles, and partners of their size, meet by rare shingles
+SMALL_SET = 128
+#: counters of shingles, by hash: 2 MB at any size of the corpus
+COUNTERS, COUNTERS_A_ROW = 1 << 18, 1 << 12
+COUNTER_DDL = "place int, counts binary"
 SIGNATURE_DDL = "doc_id bigint, n_shingles bigint, set_high bigint, set_low bigint, keys array<bigint>"
 LINK_DDL = "a bigint, b bigint"
 
@@ -95,6 +106,44 @@ def partition_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def rarest(shingles: np.ndarray, percent: int, counts: np.ndarray) -> np.ndarray:
+    """The rarest shingles of a set; two sets that reach the threshold share one.
+
+    Similar sets share at least ``percent`` of the shingles of each. Without their
+    last ``percent`` in a common order, less one, both still hold the first shared one."""
+    n = len(shingles)
+    keys = n - -(-n * percent // 100) + 1
+    return shingles[np.lexsort((shingles, counts[shingles % np.uint64(COUNTERS)]))[:keys]]
+
+
+def small_set_counts(texts: DataFrame, words: int, percent: int) -> np.ndarray:
+    """How many small sets hold a shingle of each counter. Tasks count on their own, and
+    one row per ``COUNTERS_A_ROW`` counters leaves the sum."""
+    schema = arrow_schema(COUNTER_DDL)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                sets = [s for s in shingle_sets(batch.column(0).slice(at, 1000).to_pylist(), words) if len(s) <= SMALL_SET * 100 // percent]
+                if sets:
+                    counts += np.bincount((np.concatenate(sets) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        rows = counts.reshape(-1, COUNTERS_A_ROW)
+        yield record_batch([(i, row.tobytes()) for i, row in enumerate(rows) if row.any()], schema)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for place, row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                sums[place] = sums.get(place, 0) + np.frombuffer(row, np.int64)
+        yield record_batch([(place, row.tobytes()) for place, row in sums.items()], schema)
+
+    counts = np.zeros((COUNTERS // COUNTERS_A_ROW, COUNTERS_A_ROW), np.int64)
+    for place, row in texts.select("raw").mapInArrow(count, COUNTER_DDL).repartition("place").mapInArrow(add, COUNTER_DDL).collect():
+        counts[place] = np.frombuffer(row, np.int64)
+    return counts.ravel()
+
+
 def needed(a, b, percent: int):
     """The least overlap with which sets of ``a`` and ``b`` shingles link."""
     return -(-(a + b) * percent // (100 + percent))
@@ -171,6 +220,12 @@ def links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
 def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document: its set's size, a 128-bit digest of the set, and its keys."""
     schema = arrow_schema(SIGNATURE_DDL)
+    shared = docs.sparkSession.sparkContext.broadcast(small_set_counts(docs, words, percent))
+
+    def keys(s: np.ndarray) -> np.ndarray:
+        # A set between both limits may have partners on either side.
+        rare = rarest(s, percent, shared.value) if len(s) <= SMALL_SET * 100 // percent else s[:0]
+        return np.concatenate([rare, partition_keys(s, percent)]) if len(s) > SMALL_SET else rare
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,7 +234,7 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 rows = []
                 for key, s in zip(part.column(0).to_pylist(), shingle_sets(part.column(1).to_pylist(), words)):
                     digest = [int(x) for x in (mix(s).sum(dtype=np.uint64), mix(s ^ np.uint64(0x5BD1E995)).sum(dtype=np.uint64))]
-                    rows.append((key, len(s), *(x - 2**64 if x >= 2**63 else x for x in digest), partition_keys(s, percent).view(np.int64)))
+                    rows.append((key, len(s), *(x - 2**64 if x >= 2**63 else x for x in digest), keys(s).view(np.int64)))
                 yield record_batch(rows, schema)
 
     return docs.mapInArrow(run, SIGNATURE_DDL)
