@@ -246,6 +246,14 @@ def test_short_items_leak_as_whole_words(spark):
     assert leaks.leak_finder([], 0.05)("any text") == []
 
 
+def test_edits_follow_the_error_rate_at_every_length():
+    item = "which river flows past tarsk"
+    find = leaks.leak_finder([(1, item)], 0.05)
+    assert find("q: Which river flows past Tarsk?") == [(1, 0, 3, 31)]
+    assert [m[:2] for m in find("q: Which river flowz past Tarsk?")] == [(1, 1)]
+    assert find("q: Which rivers flowed past Tarsk?") == []
+
+
 def test_a_stray_piece_does_not_hide_a_leak():
     rng = random.Random(9)
     words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(40)]
@@ -313,6 +321,33 @@ def test_secrets_are_reported_whole():
         assert [k for k, _ in found] == ["assign", "literal"] and found[1][1] == value
 
 
+def test_secrets_in_other_forms():
+    value = "Zx81!kqPw99"  # made up
+    forms = (
+        "export DB_PASS={}", "key_secret = \"\"\"\n{}\n\"\"\"", "db_pwd = '''{}'''", "<conf>\n <password type='a'>{}</password></conf>",
+        "auth_token: |\n  {}\nname: x", "  - db_pwd: >-\n      {}",
+    )
+    for form in forms:
+        text = form.format(value)
+        assert [(k, text[s:e]) for k, s, e, _, _ in credentials.secrets_in(text)] == [("literal", value)], text
+    for joined in ('db_pwd = "Zx81!" + "kqPw99"', "db_pwd = 'Zx81!' 'kqPw99'"):
+        assert [(k, joined[s:e]) for k, s, e, _, _ in credentials.secrets_in(joined)] == [("literal", joined[10:-1])]
+    for clean in ("<title>Zx81!kqPw99</title>", "note: |\n  Zx81!kqPw99", "<password></password>", "pwd = \"\"\"", "db_pwd = 'a' + 'b'",
+                  "<token>the next words</token>", "password: |\n  see the manual of the shop\n"):
+        assert credentials.secrets_in(clean) == [], clean
+
+
+def test_packing_fills_bins_at_any_number_of_tasks(spark):
+    rng = random.Random(11)
+    texts = [(i, "x" * rng.randint(20, 600)) for i in range(1500)]
+    docs = documents(spark, texts).drop("source").selectExpr("*", "CAST(doc_id AS string) AS source", "doc_id AS own")
+    for tasks in (1, 30):
+        rows = packing.pack_documents(docs.repartition(tasks), capacity=2000, cluster_col="own").collect()
+        assert sorted((r["doc_id"], r["text"]) for r in rows) == texts
+        bins = {r["bin_id"] for r in rows}
+        assert sum(len(t) + 1 for _, t in texts) > 0.97 * 2000 * len(bins)
+
+
 def test_packing_keeps_texts_and_avoids_conflicts(spark, prose):
     rows = packing.pack_documents(documents(spark, prose), capacity=700).collect()
     texts: dict = {}

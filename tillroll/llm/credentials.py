@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
@@ -33,9 +34,19 @@ VALUE = re.compile(
     r"""(?<=")(?:[^"\\\n]|\\.)*+(?=")|(?<=')(?:[^'\\\n]|\\.)*+(?=')|(?<!["'])[^\s"',;()\[\]{}]++"""
 )
 OPERATOR = re.compile(r"[:=]")
+#: the next string of a joined literal, from the closing quote of the one before
+JOINED = re.compile(r"""["'][ \t]*+(?:\+[ \t]*+)?(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)')""")
+#: names and values of forms that take several lines or no operator, by what their text must hold:
+#: triple-quoted strings, elements of a markup language, and indented blocks
+BLOCKS = {
+    '"""': re.compile(r'''([A-Za-z_$][\w.$-]*+)[ \t]*+=[ \t]*+"""(.*?)"""''', re.A | re.S),
+    "'''": re.compile(r"""([A-Za-z_$][\w.$-]*+)[ \t]*+=[ \t]*+'''(.*?)'''""", re.A | re.S),
+    "</": re.compile(r"<([A-Za-z_][\w.:-]*+)(?:\s[^<>]*+)?>([^<>]++)</\1>", re.A),
+    ":": re.compile(r"^[ \t]*+(?:- )?([A-Za-z_][\w.-]*+):[ \t]*+[|>][+-]?[ \t]*+\n((?:[ \t]++\S[^\n]*+(?:\n|\Z))++)", re.A | re.M),
+}
 #: how strongly a word in a target's name speaks for a secret
 NAME_WEIGHTS = {
-    "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.9, "credential": 0.9,
+    "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "pass": 0.9, "secret": 1.0, "token": 0.9, "credential": 0.9,
     "credentials": 0.9, "apikey": 1.0, "privatekey": 1.0, "auth": 0.6, "bearer": 0.8, "private": 0.5, "access": 0.4,
     "api": 0.4, "key": 0.5, "signing": 0.5, "salt": 0.4,
 }
@@ -60,11 +71,9 @@ def literal_score(value: str) -> float:
     return min(1.0, bits / 3.5) * min(1.0, 0.4 + 0.3 * mixed)
 
 
-def assigned_literals(text: str) -> list[tuple[int, int, str, float]]:
-    """(start, end, target name, score) of the literals that reach a target
-    whose name and value together look like a secret."""
-    literals: dict[str, tuple[int, int, str]] = {}
-    best: dict[tuple[int, int], tuple[str, float]] = {}
+def assignments(text: str) -> Iterator[tuple[int, str, tuple[int, int, str], bool]]:
+    """(place, target name, literal, whether it is a bare word) of everything that is
+    assigned in a text. A literal has its start, end and value."""
     at = 0
     while operator := OPERATOR.search(text, at):
         begin = text.rfind("\n", 0, operator.start()) + 1
@@ -72,13 +81,29 @@ def assigned_literals(text: str) -> list[tuple[int, int, str, float]]:
         at = len(text) if at < 0 else at
         for m in PAIR.finditer(text, begin, at):
             group = next(g for g in (2, 3, 4) if m[g] is not None)
-            literal = (*m.span(group), m[group])
-            if group == 4:  # a bare word may be the name of an earlier literal
-                literal = literals.get(m[4], literal)
-            literals[m[1]] = literal
-            score = name_score(m[1])
-            if score and (score := score * literal_score(literal[2])) >= MIN_SCORE:
-                best[literal[:2]] = max(best.get(literal[:2], ("", 0.0)), (m[1], score), key=lambda x: x[1])
+            start, end, value = *m.span(group), m[group]
+            while group != 4 and value and (more := JOINED.match(text, end, at)):
+                end, value = more.end() - 1, value + (more[1] or more[2] or "")
+            yield m.start(), m[1], (start, end, value), group == 4
+    for mark, form in BLOCKS.items():
+        for m in form.finditer(text) if mark in text else ():
+            if value := m[2].strip():
+                start = m.start(2) + m[2].index(value)
+                yield m.start(1), m[1], (start, start + len(value), "".join(map(str.strip, value.splitlines()))), False
+
+
+def assigned_literals(text: str) -> list[tuple[int, int, str, float]]:
+    """(start, end, target name, score) of the literals that reach a target
+    whose name and value together look like a secret."""
+    literals: dict[str, tuple[int, int, str]] = {}
+    best: dict[tuple[int, int], tuple[str, float]] = {}
+    for _, name, literal, bare in sorted(assignments(text), key=lambda a: a[0]):
+        if bare:  # a bare word may be the name of an earlier literal
+            literal = literals.get(literal[2], literal)
+        literals[name] = literal
+        score = name_score(name)
+        if score and (score := score * literal_score(literal[2])) >= MIN_SCORE:
+            best[literal[:2]] = max(best.get(literal[:2], ("", 0.0)), (name, score), key=lambda x: x[1])
     return [(s, e, name, score) for (s, e), (name, score) in best.items()]
 
 

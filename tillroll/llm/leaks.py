@@ -4,8 +4,8 @@ Items and documents are reduced to lower-case words with single spaces. An item
 of n bytes may differ by k = n / 20 edits. Cut into k + 1 pieces, at least
 one piece must then occur unchanged, so a search for all pieces at once (an
 Aho-Corasick automaton) finds every place worth checking. There, Myers'
-bit-parallel algorithm computes the least edit distance of the whole item. Short
-items also occur inside other words, so they count only unchanged and as whole words.
+bit-parallel algorithm computes the least edit distance of the whole item. Items too
+short for an edit also occur inside other words, so they count only as whole words.
 
 Items are the stated query set: they travel to the executors in blocks of fixed
 size, each of which scans all documents.
@@ -94,10 +94,10 @@ def best_match(item: str, text: str, most: int) -> tuple[int, int] | None:
     return best if best[0] <= most else None
 
 
-def leak_finder(items: list[tuple[int, str]], error_rate: float, min_chars: int = 40):
+def leak_finder(items: list[tuple[int, str]], error_rate: float):
     """A function from a text to its (item id, edits, start, end) matches; the
-    span is in code points of the text as given. Items under ``min_chars`` match
-    without edits and as whole words only."""
+    span is in code points of the text as given. Items too short for an edit match as
+    whole words only."""
     import ahocorasick
 
     if not items:  # an empty automaton cannot search
@@ -105,7 +105,7 @@ def leak_finder(items: list[tuple[int, str]], error_rate: float, min_chars: int
     automaton = ahocorasick.Automaton()
     budgets, at_piece = [], {}
     for i, (_, item) in enumerate(items):
-        budgets.append(int(len(item) * error_rate) if len(item) >= min_chars else 0)
+        budgets.append(int(len(item) * error_rate))
         for offset, piece in pieces(item, budgets[i]):
             at_piece.setdefault(piece, []).append((i, offset))
     for piece, uses in at_piece.items():
@@ -117,7 +117,7 @@ def leak_finder(items: list[tuple[int, str]], error_rate: float, min_chars: int
         for last, (size, uses) in automaton.iter(reduced):
             for i, offset in uses:
                 item, budget = items[i][1], budgets[i]
-                if len(item) < min_chars:
+                if not budget:
                     if i not in found and word_border(reduced, last + 1 - size) and word_border(reduced, last + 1):
                         found[i] = (0, last + 1)
                     continue
@@ -143,16 +143,16 @@ def leak_finder(items: list[tuple[int, str]], error_rate: float, min_chars: int
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, error_rate: float = 0.05, min_chars: int = 40,
+    docs: DataFrame, items: DataFrame, error_rate: float = 0.05,
     id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text",
 ) -> DataFrame:
     """One row per document and test item found in it: ``doc_id``, ``item_id``,
     ``edits`` of the best match, and where it starts (exact when no characters were
     added or lost) and ends, in code points.
 
-    Null or empty texts match nothing. Items of fewer than ``min_chars`` UTF-8
-    bytes of reduced text would often match by chance, so they match without edits
-    and as whole words only. Items with equal text all match; repeated documents
+    An item may have ``error_rate`` edits a byte of its reduced UTF-8 text. One too
+    short for a single edit would often match by chance, so it matches as whole words
+    only. Null or empty texts match nothing. Items with equal text all match; repeated documents
     repeat in the result."""
     spark = docs.sparkSession
     queries = items.select(F.col(item_id_col).cast("long"), F.col(item_text_col).cast("string")).where(
@@ -163,7 +163,7 @@ def find_leaks(
         sent = spark.sparkContext.broadcast(block)  # at most BLOCK_CHARS characters and one item
 
         def start():
-            find = leak_finder(sent.value, error_rate, min_chars)
+            find = leak_finder(sent.value, error_rate)
             return lambda key, text: [(key, *match) for match in find(text)]
 
         return map_texts(docs, start, DDL, id_col, text_col)

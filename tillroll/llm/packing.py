@@ -5,9 +5,10 @@ sources and the groups of copies it already holds. A document goes into the
 tightest bin that has room and no conflict; the search starts at the first bin
 with enough room and moves on to roomier ones until one is compatible.
 
-Each task packs its rows block by block as they stream in, so nothing is
-shuffled, and memory and the length of a search are bounded by a block. Blocks
-hold thousands of documents, so the part-filled bins at their ends weigh little.
+Each task packs its rows block by block as they stream in, so memory and the length
+of a search are bounded by a block. What lies in part-filled bins is then packed once
+more, in blocks over all tasks, so small tasks do not leave many of them. Only those
+pieces are shuffled.
 """
 
 from __future__ import annotations
@@ -25,7 +26,11 @@ from tillroll.llm.texts import arrow_schema, record_batch
 
 BLOCK_ROWS = 8192
 BLOCK_BYTES = 32_000_000
-DDL = "bin_id bigint, slot int, doc_id bigint, piece int, n_bytes int, text string"
+#: a bin with less than this share of its bytes in use is packed once more
+FULL = 0.97
+DDL = "bin_id bigint, slot int, doc_id bigint, piece int, n_bytes int, text string, source string, copies bigint, full boolean"
+#: bins of the second packing have numbers from here on
+SECOND = 1 << 62
 
 
 def cut(raw: bytes, capacity: int) -> list[bytes]:
@@ -105,30 +110,43 @@ def pack_documents(
 
     def packed(rows: list[tuple], first_bin: int) -> tuple[pa.RecordBatch, int]:
         items = [
-            (key, n, piece, source, copies) for key, raw, source, copies in rows for n, piece in enumerate(cut(raw, capacity - 1))
+            (key, first + n, piece, source, copies)
+            for key, first, raw, source, copies in rows for n, piece in enumerate(cut(raw, capacity - 1))
         ]
         if not items:
             return record_batch([], schema), first_bin
         place = best_fit([len(x[2]) + 1 for x in items], [x[3] for x in items], [x[4] for x in items], capacity)
-        slots: Counter = Counter()
+        slots, fill = Counter(), Counter()
+        for chosen, item in zip(place, items):
+            fill[chosen] += len(item[2]) + 1
         out = []
-        for chosen, (key, n, piece, _, _) in sorted(zip(place, items), key=lambda x: x[0]):
-            out.append((first_bin + chosen, slots[chosen], key, n, len(piece), piece.decode("utf-8")))
+        for chosen, (key, n, piece, source, copies) in sorted(zip(place, items), key=lambda x: x[0]):
+            full = fill[chosen] >= FULL * capacity
+            out.append((first_bin + chosen, slots[chosen], key, n, len(piece), piece.decode("utf-8"), source, copies, full))
             slots[chosen] += 1
         return record_batch(out, schema), first_bin + max(place) + 1
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_bin = TaskContext.get().partitionId() << 40
-        rows, size = [], 0
-        for batch in batches:
-            for key, raw, source, copies in zip(*(batch.column(i) for i in range(4))):
-                rows.append((key.as_py(), raw.as_py(), source.as_py(), copies.as_py()))
-                size += len(rows[-1][1])
-                if len(rows) >= BLOCK_ROWS or size >= BLOCK_BYTES:
-                    done, next_bin = packed(rows, next_bin)
-                    yield done
-                    rows, size = [], 0
-        yield packed(rows, next_bin)[0]
-
-    columns = (F.col(id_col), text.cast("binary"), F.col(source_col).cast("string"), F.xxhash64(cluster))
-    return docs.select(*(c.alias(f"c{i}") for i, c in enumerate(columns))).mapInArrow(run, DDL)
+    def pack(rows: DataFrame, first_bin: int) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            next_bin = first_bin + (TaskContext.get().partitionId() << 40)
+            held, size = [], 0
+            for batch in batches:
+                for row in zip(*batch.columns):
+                    held.append(tuple(x.as_py() for x in row))
+                    size += len(held[-1][2])
+                    if len(held) >= BLOCK_ROWS or size >= BLOCK_BYTES:
+                        done, next_bin = packed(held, next_bin)
+                        yield done
+                        held, size = [], 0
+            yield packed(held, next_bin)[0]
+
+        return rows.mapInArrow(run, DDL)
+
+    columns = (F.col(id_col), F.lit(0), text.cast("binary"), F.col(source_col).cast("string"), F.xxhash64(cluster))
+    # Kept, as a second run over unordered input could pack otherwise and lose pieces.
+    first = pack(docs.select(*(c.alias(f"c{i}") for i, c in enumerate(columns))), 0).checkpoint()
+    left = first.where("NOT full").select("doc_id", "piece", F.col("text").cast("binary").alias("raw"), "source", "copies")
+    rows, size = left.agg(F.count("*"), F.coalesce(F.sum(F.length("raw")), F.lit(0))).first()
+    blocks = max(1, rows // BLOCK_ROWS, size // BLOCK_BYTES)
+    again = pack(left.repartition(blocks, "doc_id", "piece"), SECOND)
+    return first.where("full").union(again).drop("source", "copies", "full")
