@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.texts import arrow_schema, record_batch
+from tillroll.locations import ensure_checkpoint_dir
 
 BLOCK_ROWS = 8192
 BLOCK_BYTES = 32_000_000
@@ -143,6 +144,7 @@ def pack_documents(
         return rows.mapInArrow(run, DDL)
 
     columns = (F.col(id_col), F.lit(0), text.cast("binary"), F.col(source_col).cast("string"), F.xxhash64(cluster))
+    ensure_checkpoint_dir(docs.sparkSession)
     # Kept, as a second run over unordered input could pack otherwise and lose pieces.
     first = pack(docs.select(*(c.alias(f"c{i}") for i, c in enumerate(columns))), 0).checkpoint()
     left = first.where("NOT full").select("doc_id", "piece", F.col("text").cast("binary").alias("raw"), "source", "copies")

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.shingles import mix, shingle_sets
 from tillroll.llm.texts import arrow_schema, record_batch
+from tillroll.locations import ensure_checkpoint_dir
 from tillroll.operators.links import connected_components
 
 LEAF = 16
@@ -279,6 +280,7 @@ def similar_groups(
     columns are ignored."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("raw"))
+    ensure_checkpoint_dir(docs.sparkSession)
     signed = signatures(texts, words, percent).checkpoint()
     known = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
 
