@@ -7,6 +7,7 @@ from tillroll.plans import jobs
 
 WRITING = [
     jobs.archive_raw,
+    jobs.clean_deliveries,
 ]
 
 
