@@ -4,10 +4,12 @@ import pytest
 
 from tillroll import locations
 from tillroll.plans import jobs
+from tillroll.streaming import jobs as stream_jobs
 
 WRITING = [
     jobs.archive_raw,
     jobs.clean_deliveries,
+    stream_jobs.clean_transactions_stream,
 ]
 
 
