@@ -10,6 +10,7 @@ WRITING = [
     jobs.archive_raw,
     jobs.clean_deliveries,
     stream_jobs.clean_transactions_stream,
+    jobs.export_cleaned_csv,
 ]
 
 
