@@ -11,6 +11,7 @@ WRITING = [
     jobs.clean_deliveries,
     stream_jobs.clean_transactions_stream,
     jobs.export_cleaned_csv,
+    jobs.clean_transactions,
 ]
 
 
