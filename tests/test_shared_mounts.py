@@ -12,6 +12,7 @@ WRITING = [
     stream_jobs.clean_transactions_stream,
     jobs.export_cleaned_csv,
     jobs.clean_transactions,
+    jobs.export_reports,
 ]
 
 
