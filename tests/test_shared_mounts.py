@@ -13,6 +13,7 @@ WRITING = [
     jobs.export_cleaned_csv,
     jobs.clean_transactions,
     jobs.export_reports,
+    stream_jobs.kpi_refresh,
 ]
 
 
