@@ -14,6 +14,7 @@ WRITING = [
     jobs.clean_transactions,
     jobs.export_reports,
     stream_jobs.kpi_refresh,
+    stream_jobs.monthly_revenue_stream,
 ]
 
 
