@@ -15,6 +15,7 @@ WRITING = [
     jobs.export_reports,
     stream_jobs.kpi_refresh,
     stream_jobs.monthly_revenue_stream,
+    jobs.publish_tables,
 ]
 
 
