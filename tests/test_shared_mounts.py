@@ -16,6 +16,7 @@ WRITING = [
     stream_jobs.kpi_refresh,
     stream_jobs.monthly_revenue_stream,
     jobs.publish_tables,
+    stream_jobs.payment_recovery_stream,
 ]
 
 
