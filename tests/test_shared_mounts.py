@@ -17,6 +17,7 @@ WRITING = [
     stream_jobs.monthly_revenue_stream,
     jobs.publish_tables,
     stream_jobs.payment_recovery_stream,
+    jobs.rejected_rows,
 ]
 
 
