@@ -18,6 +18,7 @@ WRITING = [
     jobs.publish_tables,
     stream_jobs.payment_recovery_stream,
     jobs.rejected_rows,
+    jobs.retail_batch_run,
 ]
 
 
