@@ -19,6 +19,7 @@ WRITING = [
     stream_jobs.payment_recovery_stream,
     jobs.rejected_rows,
     jobs.retail_batch_run,
+    jobs.rfm_segments,
 ]
 
 
