@@ -20,6 +20,7 @@ WRITING = [
     jobs.rejected_rows,
     jobs.retail_batch_run,
     jobs.rfm_segments,
+    stream_jobs.workbook_incremental_ingest,
 ]
 
 
