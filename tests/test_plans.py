@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from tillroll.operators import quality
+from tillroll.operators import quality, reconciliation
 from tillroll.plans import jobs
 
 
@@ -54,3 +54,10 @@ def test_feeds_are_not_read_more_often_than_needed(spark, tables):
 
     assert feed_scans(jobs.regional_insights(spark, tables)) == 2
     assert feed_scans(quality.rejected_rows(jobs.combined_rows(spark, tables))) == 4
+
+
+def test_reconciliation_moves_sales_once(spark):
+    columns = ", ".join(f"CAST(id AS STRING) AS {name}" for name in ("transaction_id", "source", *reconciliation.COMPARED))
+    cleaned = spark.range(9).selectExpr(*columns.split(", "), "1.5D AS revenue")
+    plan = plan_text(reconciliation.feed_reconciliation(cleaned))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 1

@@ -29,6 +29,8 @@ def feed_reconciliation(cleaned: DataFrame, first: str = "retail_data1", second:
     by_day = cleaned.where(F.col("transaction_id").isNotNull() & (mine | theirs)).withColumn(
         "transaction_date", F.to_date("transaction_date")
     )
+    # Every step below works within a transaction, so its rows move only once.
+    by_day = by_day.select("transaction_id", "source", "revenue", *COMPARED).repartition("transaction_id")
     variants = by_day.groupBy("transaction_id", *COMPARED).agg(
         F.count_if(mine).alias("n_1"), F.count_if(theirs).alias("n_2"),
         F.sum(F.when(mine, cents)).alias("cents_1"), F.sum(F.when(theirs, cents)).alias("cents_2"),
