@@ -111,6 +111,31 @@ def test_a_common_line_does_not_bring_short_documents_together(spark):
     assert keys.agg({"count": "max"}).first()[0] <= 20
 
 
+@pytest.mark.parametrize("percent", [40, 80, 90])
+def test_small_sets_at_the_threshold_share_a_pair(percent):
+    rng = np.random.default_rng(5)
+    counts = rng.integers(0, 3, similar.COUNTERS)
+    for n in [*range(1, 40), 127, 160]:
+        for other in range(-(-n * percent // 100), n + 1):
+            common = similar.needed(n, other, percent)
+            mixed = rng.permutation(np.unique(rng.integers(0, 2**63, 3 * n + 3, np.uint64)))
+            a, b = mixed[:n], np.concatenate([mixed[:common], mixed[n:n + other - common]])
+            assert np.intersect1d(*(similar.rare_keys(np.sort(s), percent, counts) for s in (a, b))).size
+
+
+def test_chance_phrases_do_not_chain_short_documents(spark, monkeypatch):
+    # Few counters are as full as all of them are for a large corpus. The texts are made up.
+    monkeypatch.setattr(similar, "COUNTERS", 1 << 12)
+    rng = random.Random(11)
+    phrases = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(6)) for _ in range(2000)]
+    texts = [(i, " ".join(rng.choice(phrases) for _ in range(6))) for i in range(2000)]
+    raw = documents(spark, texts).selectExpr("doc_id", "CAST(text AS binary) AS raw")
+    keys = similar.signatures(raw, 5, 80).selectExpr("doc_id", "explode(keys) AS key").distinct()
+    met = keys.groupBy("key").agg({"doc_id": "min"}).toDF("key", "a").join(keys, "key").selectExpr("a", "doc_id AS b")
+    largest = graph.connected_components(met).groupBy("component").count().agg({"count": "max"}).first()[0]
+    assert (largest or 0) < 50
+
+
 def test_small_similar_sets_share_a_key():
     # 30 shingles and 7 more: of 32 equal ranges of hashes, none holds two of the 30 without one of the 7.
     rng = np.random.default_rng(2)

@@ -3,10 +3,11 @@
 A document is its set of hashed shingles. Documents that can reach the threshold
 meet by keys, and those that share keys form blocks:
 
-* Small sets use their rarest shingles. Two similar sets share so many that some
-  of the rarest ones of each must be among them, in any order that all documents
+* Small sets use pairs of their rarest shingles. Two similar sets share so many that
+  two of the rarest ones of each must be among them, in any order that all documents
   keep to. A line that many documents share comes last in that order, so it does
-  not bring them together.
+  not bring them together. In a large corpus unrelated texts often share one rare
+  shingle by chance, and such meetings would chain most texts into one block.
 * Large sets use partition keys. They differ in few shingles, so when shingles are
   dealt by hash into more parts than that, some part is equal in both. A part of a
   large set says more than one shingle, and there are fewer parts than rare shingles.
@@ -69,9 +70,9 @@ def class_parts(percent: int, fewest: int, most: int) -> tuple[int, int, int]:
     average even at the threshold, and none with a probability below 1e-9. Where
     d + 1 parts would hold under 8 shingles each, that rule also applies.
 
-    Parts with fewer than 2 shingles say too little to count. Small sets have many
-    of those, so they are dealt several times over, until 13 parts that count are
-    equal on average at the threshold."""
+    Parts with fewer than 3 shingles say too little to count: unrelated texts that share
+    a phrase would meet by them. Small sets have many of those, so they are dealt several
+    times over, until 13 parts that count are equal on average at the threshold."""
     differ = most * (100 - percent) // percent
     parts = 24
     while parts * exp(-differ / parts) < 24:
@@ -79,8 +80,8 @@ def class_parts(percent: int, fewest: int, most: int) -> tuple[int, int, int]:
     if differ + 1 <= parts and (percent >= 88 or differ < 8):
         return differ + 1, 0, 1
     common, apart = (2 * fewest * x / (100 + percent) / parts for x in (percent, 100 - percent))
-    equal = parts * exp(-apart) * (1 - (1 + common) * exp(-common))
-    return parts, 2, ceil(13 / equal)
+    equal = parts * exp(-apart) * (1 - (1 + common + common**2 / 2) * exp(-common))
+    return parts, 3, ceil(13 / equal)
 
 
 def partition_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
@@ -107,14 +108,24 @@ def partition_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def rarest(shingles: np.ndarray, percent: int, counts: np.ndarray) -> np.ndarray:
-    """The rarest shingles of a set; two sets that reach the threshold share one.
+def rarest(shingles: np.ndarray, percent: int, counts: np.ndarray, shared: int = 1) -> np.ndarray:
+    """The rarest shingles of a set, in an order common to all sets. Two sets that reach
+    the threshold have ``shared`` of them in common, if they have as many at all.
 
     Similar sets share at least ``percent`` of the shingles of each. Without their
-    last ``percent`` in a common order, less one, both still hold the first shared one."""
+    last ``percent`` in a common order, less ``shared``, both still hold the first shared ones."""
     n = len(shingles)
-    keys = n - -(-n * percent // 100) + 1
-    return shingles[np.lexsort((shingles, counts[shingles % np.uint64(COUNTERS)]))[:keys]]
+    keys = n - -(-n * percent // 100) + shared
+    return shingles[np.lexsort((shingles, counts[shingles % np.uint64(len(counts))]))[:keys]]
+
+
+def rare_keys(shingles: np.ndarray, percent: int, counts: np.ndarray) -> np.ndarray:
+    """Keys of one small set; two sets that reach the threshold share one. A key is a
+    pair of rare shingles, or a single one where sets can link by that alone."""
+    rare = rarest(shingles, percent, counts, 2)
+    first, second = np.triu_indices(len(rare), 1)
+    pairs = mix(rare[first] + mix(rare[second]))
+    return np.concatenate([rare, pairs]) if len(shingles) * percent <= 100 else pairs
 
 
 def small_set_counts(texts: DataFrame, words: int, percent: int) -> np.ndarray:
@@ -225,7 +236,7 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def keys(s: np.ndarray) -> np.ndarray:
         # A set between both limits may have partners on either side.
-        rare = rarest(s, percent, shared.value) if len(s) <= SMALL_SET * 100 // percent else s[:0]
+        rare = rare_keys(s, percent, shared.value) if len(s) <= SMALL_SET * 100 // percent else s[:0]
         return np.concatenate([rare, partition_keys(s, percent)]) if len(s) > SMALL_SET else rare
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
