@@ -136,6 +136,21 @@ def test_chance_phrases_do_not_chain_short_documents(spark, monkeypatch):
     assert (largest or 0) < 50
 
 
+def test_a_key_of_many_copies_leaves_few_rows_and_all_connections(spark):
+    rng = random.Random(12)
+    rows = [(i, [1, 2, -3, 100 + i] if i % 3 else [rng.randrange(10**4, 10**4 + 900), -i]) for i in range(3000)]
+    known = spark.createDataFrame(rows + [(3000, [])], "doc_id long, keys array<long>").repartition(2)
+    few = similar.meeting_keys(known)
+    assert few.groupBy("key").count().agg({"count": "max"}).first()[0] <= 2  # one of each task
+
+    def groups(keyed):
+        met = keyed.groupBy("key").agg({"doc_id": "min"}).toDF("key", "a").join(keyed, "key").selectExpr("a", "doc_id AS b")
+        return sorted(map(tuple, graph.connected_components(met).collect()))
+
+    wanted = groups(known.selectExpr("doc_id", "explode(keys) AS key"))
+    assert groups(few) == wanted and len(wanted) > 2000
+
+
 def test_small_similar_sets_share_a_key():
     # 30 shingles and 7 more: of 32 equal ranges of hashes, none holds two of the 30 without one of the 7.
     rng = np.random.default_rng(2)

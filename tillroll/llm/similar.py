@@ -30,7 +30,8 @@ from math import ceil, exp
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.shingles import mix, shingle_sets
@@ -47,6 +48,7 @@ SMALL_SET = 128
 COUNTERS, COUNTERS_A_ROW = 1 << 18, 1 << 12
 COUNTER_DDL = "place int, counts binary"
 SIGNATURE_DDL = "doc_id bigint, n_shingles bigint, set_high bigint, set_low bigint, keys array<bigint>"
+KEY_DDL = "key bigint, doc_id bigint"
 LINK_DDL = "a bigint, b bigint"
 
 
@@ -84,6 +86,12 @@ def class_parts(percent: int, fewest: int, most: int) -> tuple[int, int, int]:
     return parts, 3, ceil(13 / equal)
 
 
+@lru_cache(maxsize=None)
+def part_borders(parts: int) -> np.ndarray:
+    """The hashes at which all but the first of equally wide parts begin."""
+    return (np.arange(1, parts, dtype=object) * 2**64 // parts).astype(np.uint64)
+
+
 def partition_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of one sorted set; two sets that reach the threshold share one."""
     n = len(shingles)
@@ -91,17 +99,20 @@ def partition_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         return shingles
     first = size_classes(percent, n)
     own = int(np.searchsorted(first, n, "right")) - 1
-    out = []
+    out, dealings_summed = [], []
     for tag in (own, own - 1):
         if tag < 0:
             continue
         most = (first[tag + 1] if tag + 1 < len(first) else first[tag] * 100 // percent + 1) - 1
         parts, least, dealings = class_parts(percent, first[tag], most)
-        borders = (np.arange(1, parts, dtype=object) * 2**64 // parts).astype(np.uint64)
+        borders = part_borders(parts)
         for dealing in range(dealings):
-            dealt = np.sort(mix(shingles ^ mix(np.full(1, dealing, np.uint64)))) if dealing else shingles
+            if dealing == len(dealings_summed):
+                dealt = np.sort(mix(shingles ^ mix(np.full(1, dealing, np.uint64)))) if dealing else shingles
+                sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(dealt + np.uint64(1)), dtype=np.uint64)])
+                dealings_summed.append((dealt, sums))
+            dealt, sums = dealings_summed[dealing]
             cuts = np.concatenate([[0], np.searchsorted(dealt, borders), [n]])
-            sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(dealt + np.uint64(1)), dtype=np.uint64)])
             content = sums[cuts[1:]] - sums[cuts[:-1]]
             keys = mix(content + mix(np.arange(parts, dtype=np.uint64) + np.uint64((dealing << 16 | tag + 1) << 32)))
             out.append(keys[np.diff(cuts) >= least])
@@ -252,6 +263,30 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(run, SIGNATURE_DDL)
 
 
+def meeting_keys(known: DataFrame) -> DataFrame:
+    """``key`` and ``doc_id`` of all documents, each key once per Arrow batch.
+
+    Documents that meet within a batch get one key of their own per pair of first and
+    later document instead, so whatever was connected by keys stays so. Most keys are
+    held by one document only, and a key of many copies leaves few rows."""
+    schema = arrow_schema(KEY_DDL)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(1).flatten().to_numpy()
+            docs = np.repeat(batch.column(0).to_numpy(), pc.list_value_length(batch.column(1)).to_numpy())
+            order = np.argsort(keys, kind="stable")
+            keys, docs = keys[order], docs[order]
+            new = np.ones(len(keys), bool)
+            new[1:] = keys[1:] != keys[:-1]
+            first, later = docs[new][np.cumsum(new) - 1][~new], docs[~new]
+            own, at = np.unique(mix(first.view(np.uint64) ^ mix(later.view(np.uint64))).view(np.int64), return_index=True)
+            columns = [keys[new], own, own], [docs[new], first[at], later[at]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], schema=schema)
+
+    return known.select("doc_id", "keys").mapInArrow(run, KEY_DDL)
+
+
 def tree_links(members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links found in each cell. ``members`` has cell (string), doc_id and the
     text as binary; a cell fits into one task."""
@@ -295,9 +330,8 @@ def similar_groups(
     signed = signatures(texts, words, percent).checkpoint()
     known = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
 
-    keyed = known.select("doc_id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
-    meetings = keyed.join(shared.select("key", "a"), "key").where("doc_id > a").select("a", F.col("doc_id").alias("b"))
+    least = F.min("doc_id").over(Window.partitionBy("key"))
+    meetings = meeting_keys(known).withColumn("a", least).where("doc_id > a").select("a", F.col("doc_id").alias("b"))
     blocks = connected_components(meetings).toDF("doc_id", "block")
 
     in_block = blocks.join(known.drop("keys"), "doc_id")
